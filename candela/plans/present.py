@@ -1,0 +1,28 @@
+"""Presentation of job results.
+
+Computed doubles are rounded to 6 decimals on output, so that results from
+different engines (or summation orders) compare equal cell by cell. Values
+passed through from the input, such as parsed prices, are left exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DECIMALS = 6
+
+
+def round_computed(df: DataFrame, exact: Iterable[str] = ()) -> DataFrame:
+    """Round every double column not listed in ``exact`` to 6 decimals."""
+    keep = set(exact)
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.DoubleType) and f.name not in keep:
+            cols.append(F.round(F.col(f.name), DECIMALS).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
