@@ -199,7 +199,7 @@ labeled AS (
   FROM features
 )"""
 
-_ALL = _with(MERGED_CANDLES_CTE, _ema_state_cte(), BATCH_INDICATORS_CTE)
+LABELED_CTES = _with(MERGED_CANDLES_CTE, _ema_state_cte(), BATCH_INDICATORS_CTE)
 
 _COMPUTED = (
     '"return"', "log_return", "volatility", "sma_14", "sma_50", "ema_14", "ema_50", "rsi", "macd",
@@ -209,8 +209,8 @@ _FEATURE_SELECT = CANDLE_COLS + ", " + ", ".join(
     f"{c} AS {c}" if c == "target_close_shift_6" else f"{_r6(c)} AS {c}" for c in _COMPUTED
 )
 
-FEATURE_TABLE_SQL = f"{_ALL}\nSELECT {_FEATURE_SELECT} FROM features"
-LABELED_TABLE_SQL = f"{_ALL}\nSELECT {_FEATURE_SELECT}, label, label_binary FROM labeled"
+FEATURE_TABLE_SQL = f"{LABELED_CTES}\nSELECT {_FEATURE_SELECT} FROM features"
+LABELED_TABLE_SQL = f"{LABELED_CTES}\nSELECT {_FEATURE_SELECT}, label, label_binary FROM labeled"
 
 
 def _series_cols(cols: dict[str, str]) -> str:
@@ -218,7 +218,7 @@ def _series_cols(cols: dict[str, str]) -> str:
         f"{expr} AS {name}" if expr == "target_close_shift_6" else f"{_r6(expr)} AS {name}"
         for name, expr in cols.items()
     )
-    return f'{_ALL}\nSELECT symbol, "interval", open_time, {body} FROM batch'
+    return f'{LABELED_CTES}\nSELECT symbol, "interval", open_time, {body} FROM batch'
 
 
 FORWARD_TARGET_SQL = _series_cols({"target_close_shift_6": "target_close_shift_6", "future_return_6": "future_return_6"})
@@ -236,7 +236,7 @@ MACD_ADJUSTED_SQL = _series_cols({"macd": "macd_a", "macd_signal": "macd_signal_
 BOLLINGER_RELATIVE_SQL = _series_cols({"bb_upper": "bb_upper", "bb_lower": "bb_lower", "bb_width": "bb_width"})
 BOLLINGER_ABSOLUTE_SQL = _series_cols({"bb_upper": "bb_upper", "bb_lower": "bb_lower", "bb_width": "bb_width_abs"})
 
-LATEST_FEATURES_SQL = f"""{_ALL}
+LATEST_FEATURES_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", open_time, "close",
        {", ".join(f"{_r6(c)} AS {c}" for c in _COMPUTED[:14])}
 FROM batch
@@ -249,19 +249,19 @@ LAST_CANDLE_SQL = f"""WITH {MERGED_CANDLES_CTE.strip()}
 SELECT symbol, "interval", open_time, "close", fetched_at FROM merged
 QUALIFY row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time DESC) = 1"""
 
-PUMP_CRASH_FREQUENCY_SQL = f"""{_ALL}
+PUMP_CRASH_FREQUENCY_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", count(*) AS "rows",
        count(*) FILTER (WHERE label = 1) AS pumps, count(*) FILTER (WHERE label = 2) AS crashes,
        {_r6('(count(*) FILTER (WHERE label = 1)) / count(*)')} AS pump_rate,
        {_r6('(count(*) FILTER (WHERE label = 2)) / count(*)')} AS crash_rate
 FROM labeled GROUP BY symbol, "interval\""""
 
-LABEL_NAMES_SQL = f"""{_ALL}
+LABEL_NAMES_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", open_time, label,
        CASE label WHEN 0 THEN 'neutral' WHEN 1 THEN 'pump' WHEN 2 THEN 'crash' END AS signal
 FROM labeled"""
 
-LABEL_THRESHOLD_SWEEP_SQL = f"""{_ALL}
+LABEL_THRESHOLD_SWEEP_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", h AS threshold,
        count(*) FILTER (WHERE NOT (future_return_6 < -h) AND NOT (future_return_6 > h)) AS neutral,
        count(*) FILTER (WHERE NOT (future_return_6 < -h) AND future_return_6 > h) AS pump,
@@ -269,7 +269,7 @@ SELECT symbol, "interval", h AS threshold,
 FROM features CROSS JOIN (VALUES (0.01::DOUBLE), (0.02::DOUBLE), (0.03::DOUBLE), (0.05::DOUBLE)) t(h)
 GROUP BY symbol, "interval", h"""
 
-PREVIEW_SQL = f"""{_ALL}
+PREVIEW_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", CAST(rn AS INTEGER) AS row_number, open_time, "close", label FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS rn FROM labeled
 ) WHERE rn <= 5"""
