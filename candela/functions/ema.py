@@ -117,13 +117,23 @@ def _scan(
     return df.drop(*c.values(), *local.values(), *combined.values())
 
 
-def _gaps(df: DataFrame, keys: Sequence[str], order: str, x: str, seen: str, gap: str) -> DataFrame:
-    """Running count of non-null ``x`` and, on each row, rows since the previous non-null ``x``."""
+def _gaps(df: DataFrame, keys: Sequence[str], order: str, x: str, seen: str, gap: str, ref: str) -> DataFrame:
+    """Running count of non-null ``x``, rows since the previous non-null ``x``, and the
+    series' first non-null ``x`` as a reference level.
+
+    EMAs are shift-equivariant, so the scan runs on ``x - ref`` and adds ``ref``
+    back: flat series come out exact and high price levels keep their precision.
+    """
     before = history_window(keys, order, include_current=False)
     idx = F.row_number().over(series_window(keys, order))
     last_idx = F.last(F.when(F.col(x).isNotNull(), idx), ignorenulls=True).over(before)
+    history = history_window(keys, order)
     return df.withColumns(
-        {gap: idx - last_idx, seen: F.count(x).over(history_window(keys, order))}
+        {
+            gap: idx - last_idx,
+            seen: F.count(x).over(history),
+            ref: F.coalesce(F.first(x, ignorenulls=True).over(history), F.lit(0.0)),
+        }
     )
 
 
@@ -132,9 +142,9 @@ def ema_recursive(
 ) -> DataFrame:
     """Add one seeded recursive EMA column of ``x`` per ``{output: span}``."""
     tag = f"er_{x}"
-    seen, gap = f"__{tag}_seen", f"__{tag}_gap"
-    df = _gaps(df, keys, order, x, seen, gap)
-    xv = F.col(x)
+    seen, gap, ref = f"__{tag}_seen", f"__{tag}_gap", f"__{tag}_ref"
+    df = _gaps(df, keys, order, x, seen, gap, ref)
+    xv = F.col(x) - F.col(ref)
     nn = xv.isNotNull()
     g = F.col(gap)
     for out, span in spans.items():
@@ -152,8 +162,8 @@ def ema_recursive(
         )
         tmp = f"{tag}_{out}"
         df = _scan(df, keys, order, lr, nn, q, {f"__{tmp}_y": b}, tmp)
-        df = df.withColumn(out, F.when(F.col(seen) > 0, F.col(f"__{tmp}_y"))).drop(f"__{tmp}_y")
-    return df.drop(seen, gap)
+        df = df.withColumn(out, F.when(F.col(seen) > 0, F.col(f"__{tmp}_y") + F.col(ref))).drop(f"__{tmp}_y")
+    return df.drop(seen, gap, ref)
 
 
 def ema_adjusted(
@@ -166,9 +176,9 @@ def ema_adjusted(
     the previous ratio. The denominator is therefore at least 1.
     """
     tag = f"ea_{x}"
-    seen, gap = f"__{tag}_seen", f"__{tag}_gap"
-    df = _gaps(df, keys, order, x, seen, gap)
-    xv = F.col(x)
+    seen, gap, ref = f"__{tag}_seen", f"__{tag}_gap", f"__{tag}_ref"
+    df = _gaps(df, keys, order, x, seen, gap, ref)
+    xv = F.col(x) - F.col(ref)
     nn = xv.isNotNull()
     g = F.col(gap)
     for out, span in spans.items():
@@ -180,5 +190,5 @@ def ema_adjusted(
         zero = F.lit(0.0)
         weights = {num: F.when(nn, xv).otherwise(zero), den: F.when(nn, 1.0).otherwise(zero)}
         df = _scan(df, keys, order, lr, nn, q, weights, tmp)
-        df = df.withColumn(out, F.when(F.col(seen) > 0, F.col(num) / F.col(den))).drop(num, den)
-    return df.drop(seen, gap)
+        df = df.withColumn(out, F.when(F.col(seen) > 0, F.col(num) / F.col(den) + F.col(ref))).drop(num, den)
+    return df.drop(seen, gap, ref)

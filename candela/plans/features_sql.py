@@ -22,7 +22,9 @@ def _num(c: str) -> str:
 
 
 def _r6(x: str) -> str:
-    return f"round({x}, 6) + 0.0"
+    """Round half away from zero on the shortest decimal text of the double, as Spark's ``round`` does."""
+    exact = f"TRY_CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38, 20))"
+    return f"coalesce(CAST(round({exact}, 6) AS DOUBLE), round({x}, 6)) + 0.0"
 
 
 # One typed row per candle from the landed klines, the latest fetch winning.
