@@ -58,63 +58,88 @@ def _smoothing(span: float) -> tuple[float, float, float]:
     return a, r, -math.log(r)
 
 
-def _scan(
+def _scan_many(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    lr: float,
-    inc: Column,
-    q: Column,
-    rhs: dict[str, Column],
-    tmp: str,
+    terms: dict[str, tuple[float, Column, Column, dict[str, Column]]],
 ) -> DataFrame:
-    """Evaluate ``y = A*y' + B`` for each ``{output: B}``, where ``-ln A = lr*inc + q``.
+    """Evaluate several affine recurrences ``y = A*y' + B`` side by side.
 
-    ``inc`` is 0 or 1 and ``q >= 0``; one row's decay ``lr*inc + q`` must stay
-    below 40. All outputs share the same blocks.
+    ``terms`` maps a tag to ``(lr, inc, q, {output: B})`` with
+    ``-ln A = lr*inc + q`` (``inc`` 0 or 1, ``q >= 0``, one row's decay below 40).
+    Series-order windows are shared by all tags; each tag adds one window over
+    its own blocks.
     """
     w = series_window(keys, order)
     run = history_window(keys, order)
     before = history_window(keys, order, include_current=False)
-    c = {n: f"__{tmp}_{n}" for n in ("inc", "q", "st", "qsum", "blk", "e", "end")}
-    df = df.withColumns({c["inc"]: inc.cast("long"), c["q"]: q})
-    df = df.withColumns({c["st"]: F.sum(c["inc"]).over(run), c["qsum"]: F.sum(c["q"]).over(run)})
-    df = df.withColumn(c["blk"], F.floor((F.col(c["st"]) * lr + F.col(c["qsum"])) / BLOCK_DECAY))
-    wb = Window.partitionBy(*keys, c["blk"]).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    # Decay since the row before the block start: that row's step count and Q
-    # are the running minimum of (steps - inc) and (Q - q) inside the block.
-    e = (F.col(c["st"]) - F.min(F.col(c["st"]) - F.col(c["inc"])).over(wb)) * lr + (
-        F.col(c["qsum"]) - F.min(F.col(c["qsum"]) - F.col(c["q"])).over(wb)
+    n = {t: {k: f"__{t}_{k}" for k in ("inc", "q", "st", "qsum", "blk", "start", "bst", "bq", "e")} for t in terms}
+    df = df.withColumns(
+        {c: v for t, (lr, inc, q, _) in terms.items() for c, v in ((n[t]["inc"], inc.cast("long")), (n[t]["q"], q))}
+    )
+    df = df.withColumns(
+        {
+            c: v
+            for t in terms
+            for c, v in ((n[t]["st"], F.sum(n[t]["inc"]).over(run)), (n[t]["qsum"], F.sum(n[t]["q"]).over(run)))
+        }
+    )
+    df = df.withColumns(
+        {n[t]["blk"]: F.floor((F.col(n[t]["st"]) * lr + F.col(n[t]["qsum"])) / BLOCK_DECAY) for t, (lr, *_r) in terms.items()}
     )
-    df = df.withColumn(c["e"], e)
-    decay = F.exp(-F.col(c["e"]))
-    local = {o: f"__{tmp}_loc_{i}" for i, o in enumerate(rhs)}
     df = df.withColumns(
-        {local[o]: decay * F.sum(b * F.exp(F.col(c["e"]))).over(wb) for o, b in rhs.items()}
+        {n[t]["start"]: F.coalesce(F.lag(n[t]["blk"]).over(w) != F.col(n[t]["blk"]), F.lit(True)) for t in terms}
     )
-    df = df.withColumn(c["end"], F.coalesce(F.lead(c["blk"]).over(w) != F.col(c["blk"]), F.lit(True)))
-    is_end = F.col(c["end"])
-    # At a block end: local value plus the previous block's local end, decayed.
-    combined = {o: f"__{tmp}_cmb_{i}" for i, o in enumerate(rhs)}
+    # Step count and Q just before each block's first row, carried along the block.
+    bases = {}
+    for t in terms:
+        st, inc, qs, q, start = (F.col(n[t][k]) for k in ("st", "inc", "qsum", "q", "start"))
+        bases[n[t]["bst"]] = F.last(F.when(start, st - inc), ignorenulls=True).over(run)
+        bases[n[t]["bq"]] = F.last(F.when(start, qs - q), ignorenulls=True).over(run)
+    df = df.withColumns(bases)
     df = df.withColumns(
         {
-            combined[o]: F.when(
-                is_end,
-                F.col(local[o])
-                + decay
-                * F.coalesce(F.last(F.when(is_end, F.col(local[o])), ignorenulls=True).over(before), F.lit(0.0)),
-            )
-            for o in rhs
+            n[t]["e"]: (F.col(n[t]["st"]) - F.col(n[t]["bst"])) * lr + (F.col(n[t]["qsum"]) - F.col(n[t]["bq"]))
+            for t, (lr, *_r) in terms.items()
         }
     )
+    local = {}
+    for t, (_lr, _inc, _q, rhs) in terms.items():
+        wb = Window.partitionBy(*keys, n[t]["blk"]).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        e = F.col(n[t]["e"])
+        for i, (o, b) in enumerate(rhs.items()):
+            local[o] = (t, f"__{t}_loc{i}")
+            df = df.withColumn(local[o][1], F.exp(-e) * F.sum(b * F.exp(e)).over(wb))
+    # At a block's first row, the previous row is the previous block's end.
+    prev = {}
+    for o, (t, loc) in local.items():
+        prev[f"{loc}_p"] = F.lag(loc).over(w)
+        prev[f"{loc}_pe"] = F.lag(n[t]["e"]).over(w)
+    df = df.withColumns(prev)
+    # y_end(b-1) = local_end(b-1) + exp(-e_end(b-1)) * local_end(b-2); the dropped
+    # term is scaled by the decay over two whole blocks, below exp(-40).
+    older = {
+        f"{loc}_pp": F.last(F.when(F.col(n[t]["start"]), F.col(f"{loc}_p")), ignorenulls=True).over(before)
+        for o, (t, loc) in local.items()
+    }
+    df = df.withColumns(older)
+    carry_in = {}
+    for o, (t, loc) in local.items():
+        end_value = F.coalesce(F.col(f"{loc}_p"), F.lit(0.0)) + F.exp(-F.coalesce(F.col(f"{loc}_pe"), F.lit(0.0))) * F.coalesce(
+            F.col(f"{loc}_pp"), F.lit(0.0)
+        )
+        carry_in[f"{loc}_c"] = F.last(F.when(F.col(n[t]["start"]), end_value), ignorenulls=True).over(run)
+    df = df.withColumns(carry_in)
     df = df.withColumns(
         {
-            o: F.col(local[o])
-            + decay * F.coalesce(F.last(combined[o], ignorenulls=True).over(before), F.lit(0.0))
-            for o in rhs
+            o: F.col(loc) + F.exp(-F.col(n[t]["e"])) * F.coalesce(F.col(f"{loc}_c"), F.lit(0.0))
+            for o, (t, loc) in local.items()
         }
     )
-    return df.drop(*c.values(), *local.values(), *combined.values())
+    drop = [c for t in terms for c in n[t].values()]
+    drop += [f"{loc}{sfx}" for _o, (_t, loc) in local.items() for sfx in ("", "_p", "_pe", "_pp", "_c")]
+    return df.drop(*drop)
 
 
 def _gaps(df: DataFrame, keys: Sequence[str], order: str, x: str, seen: str, gap: str, ref: str) -> DataFrame:
@@ -145,9 +170,10 @@ def ema_recursive(
     seen, gap, ref = f"__{tag}_seen", f"__{tag}_gap", f"__{tag}_ref"
     df = _gaps(df, keys, order, x, seen, gap, ref)
     xv = F.col(x) - F.col(ref)
-    nn = xv.isNotNull()
+    nn = F.col(x).isNotNull()
     g = F.col(gap)
-    for out, span in spans.items():
+    terms = {}
+    for i, (out, span) in enumerate(spans.items()):
         a, r, lr = _smoothing(span)
         rg = F.exp(-g * lr)
         # Extra decay of a row g steps after the previous value: (g-1)*lr + ln(r^g + a).
@@ -160,10 +186,10 @@ def ema_recursive(
             .when(nn, xv * a / (rg + a))
             .otherwise(F.lit(0.0))
         )
-        tmp = f"{tag}_{out}"
-        df = _scan(df, keys, order, lr, nn, q, {f"__{tmp}_y": b}, tmp)
-        df = df.withColumn(out, F.when(F.col(seen) > 0, F.col(f"__{tmp}_y") + F.col(ref))).drop(f"__{tmp}_y")
-    return df.drop(seen, gap, ref)
+        terms[f"{tag}{i}"] = (lr, nn, q, {f"__{tag}_y{i}": b})
+    df = _scan_many(df, keys, order, terms)
+    outs = {out: F.when(F.col(seen) > 0, F.col(f"__{tag}_y{i}") + F.col(ref)) for i, out in enumerate(spans)}
+    return df.withColumns(outs).drop(seen, gap, ref, *[f"__{tag}_y{i}" for i in range(len(spans))])
 
 
 def ema_adjusted(
@@ -179,16 +205,20 @@ def ema_adjusted(
     seen, gap, ref = f"__{tag}_seen", f"__{tag}_gap", f"__{tag}_ref"
     df = _gaps(df, keys, order, x, seen, gap, ref)
     xv = F.col(x) - F.col(ref)
-    nn = xv.isNotNull()
+    nn = F.col(x).isNotNull()
     g = F.col(gap)
-    for out, span in spans.items():
+    zero = F.lit(0.0)
+    terms = {}
+    for i, (out, span) in enumerate(spans.items()):
         _, _, lr = _smoothing(span)
-        tmp = f"{tag}_{out}"
-        num, den = f"__{tmp}_num", f"__{tmp}_den"
         restart = nn & (g.isNull() | (g * lr > MAX_STEP_DECAY))
-        q = F.when(restart, F.lit(RESTART_DECAY - lr)).when(nn, (g - 1) * lr).otherwise(F.lit(0.0))
-        zero = F.lit(0.0)
-        weights = {num: F.when(nn, xv).otherwise(zero), den: F.when(nn, 1.0).otherwise(zero)}
-        df = _scan(df, keys, order, lr, nn, q, weights, tmp)
-        df = df.withColumn(out, F.when(F.col(seen) > 0, F.col(num) / F.col(den) + F.col(ref))).drop(num, den)
-    return df.drop(seen, gap, ref)
+        q = F.when(restart, F.lit(RESTART_DECAY - lr)).when(nn, (g - 1) * lr).otherwise(zero)
+        weights = {f"__{tag}_n{i}": F.when(nn, xv).otherwise(zero), f"__{tag}_d{i}": F.when(nn, 1.0).otherwise(zero)}
+        terms[f"{tag}{i}"] = (lr, nn, q, weights)
+    df = _scan_many(df, keys, order, terms)
+    outs = {
+        out: F.when(F.col(seen) > 0, F.col(f"__{tag}_n{i}") / F.col(f"__{tag}_d{i}") + F.col(ref))
+        for i, out in enumerate(spans)
+    }
+    tmp = [f"__{tag}_{k}{i}" for i in range(len(spans)) for k in ("n", "d")]
+    return df.withColumns(outs).drop(seen, gap, ref, *tmp)

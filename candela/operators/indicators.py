@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.ema import ema_adjusted, ema_recursive
 from candela.functions.windows import history_window, rolling, series_window
-from candela.schemas import FORWARD_HORIZON, SERIES_KEY
+from candela.schemas import FORWARD_HORIZON, INDICATOR_COLUMNS, SERIES_KEY
 
 Keys = Sequence[str]
 
@@ -124,9 +124,16 @@ def macd(
 ) -> DataFrame:
     """``macd = ema_12 - ema_26``, ``macd_signal = ema_9(macd)``, ``macd_hist`` their difference."""
     scan = ema_recursive if dialect == "batch" else ema_adjusted
-    fast, slow = "__macd_fast", "__macd_slow"
-    df = scan(df, keys, order, price, {fast: MACD_FAST, slow: MACD_SLOW})
-    df = df.withColumn("macd", F.col(fast) - F.col(slow)).drop(fast, slow)
+    df = scan(df, keys, order, price, {_FAST: MACD_FAST, _SLOW: MACD_SLOW})
+    return _macd_from(df, keys, order, dialect)
+
+
+_FAST, _SLOW = "__macd_fast", "__macd_slow"
+
+
+def _macd_from(df: DataFrame, keys: Keys, order: str, dialect: str) -> DataFrame:
+    scan = ema_recursive if dialect == "batch" else ema_adjusted
+    df = df.withColumn("macd", F.col(_FAST) - F.col(_SLOW)).drop(_FAST, _SLOW)
     df = scan(df, keys, order, "macd", {"macd_signal": MACD_SIGNAL})
     return df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
 
@@ -172,7 +179,11 @@ def indicators(
     df = log_return(df, keys, order, price, dialect)
     df = volatility(df, "log_return" if dialect == "batch" else "return", keys, order)
     df = sma(df, keys, order, price)
-    df = ema(df, keys, order, price, dialect=dialect)
+    # All four EMAs of the price (14, 50 and the MACD pair) in one scan.
+    scan = ema_recursive if dialect == "batch" else ema_adjusted
+    spans = {f"ema_{n}": n for n in EMA_SPANS}
+    df = scan(df, keys, order, price, {**spans, _FAST: MACD_FAST, _SLOW: MACD_SLOW})
     df = rsi(df, keys, order, price, dialect=dialect)
-    df = macd(df, keys, order, price, dialect)
-    return bollinger(df, keys, order, price, dialect=dialect)
+    df = _macd_from(df, keys, order, dialect)
+    df = bollinger(df, keys, order, price, dialect=dialect)
+    return df.select(*[c for c in df.columns if c not in INDICATOR_COLUMNS], *INDICATOR_COLUMNS)
