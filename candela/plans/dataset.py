@@ -77,7 +77,7 @@ def model_input_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labeled table projected onto the saved feature list, written per series as scoring input."""
     proj = ds.project_features(labeled_rows(load_candles(spark, tables_dir)), MODEL_FEATURES, CANDLE_KEY)
     path = new_work_dir(spark, "model_input")
-    write_series(proj, path)
+    write_series(proj, path, clustered=True)
     out = read_series(spark, path, PROJECTION_SCHEMA)
     exact = ("open", "high", "low", "close", "volume", "quote_asset_volume",
              "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume")

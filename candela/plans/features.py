@@ -57,8 +57,9 @@ def labeled_rows(candle_df: DataFrame) -> DataFrame:
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    """Write series-window output (already partitioned by series) and read it back."""
     path = new_work_dir(spark, name)
-    write_series(df, path)
+    write_series(df, path, clustered=True)
     return read_series(spark, path, schema)
 
 

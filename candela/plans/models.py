@@ -83,7 +83,7 @@ def train_store(
     design_path = f"{root}/design"
     if not fs.exists(spark, f"{design_path}/_SUCCESS"):
         rows = modelled_rows(spark, tables_dir).select(*CANDLE_KEY, "split", "label", *features)
-        write_series(rows, design_path)
+        write_series(rows, design_path, clustered=True)
     design = spark.read.parquet(design_path)
     series = [(r["symbol"], r["interval"]) for r in design.select(*SERIES_KEY).distinct().collect()]
 
