@@ -275,3 +275,26 @@ PREVIEW_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", CAST(rn AS INTEGER) AS row_number, open_time, "close", label FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS rn FROM labeled
 ) WHERE rn <= 5"""
+
+# Serving-dialect counterparts of the batch columns compared by the drift job.
+_DRIFT_PAIRS = {
+    "volatility": ("volatility", "volatility_simple"),
+    "ema_14": ("ema_14", "ema_14_a"),
+    "ema_50": ("ema_50", "ema_50_a"),
+    "rsi": ("rsi", "rsi_strict"),
+    "macd": ("macd", "macd_a"),
+    "macd_signal": ("macd_signal", "macd_signal_a"),
+    "macd_hist": ("macd_hist", "macd_hist_a"),
+    "bb_width": ("bb_width", "bb_width_abs"),
+}
+
+DIALECT_DRIFT_SQL = f"""{LABELED_CTES},
+diffs AS (
+  {" UNION ALL ".join(f"SELECT symbol, \"interval\", '{name}' AS indicator, abs({b} - {s}) AS diff FROM batch" for name, (b, s) in _DRIFT_PAIRS.items())}
+)
+SELECT symbol, "interval", indicator, count(diff) AS "rows",
+       {_r6('avg(diff)')} AS mean_abs_diff, {_r6('max(diff)')} AS max_abs_diff
+FROM diffs GROUP BY ALL"""
+
+STAGE_SINK_SQL = f"""WITH {MERGED_CANDLES_CTE.strip()}
+SELECT {CANDLE_COLS} FROM candles"""
