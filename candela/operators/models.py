@@ -75,19 +75,29 @@ def standardise_with(df: DataFrame, stats: dict[str, tuple[float, float]]) -> Da
 
 
 def predict(model, df: DataFrame, slot: str, classes: Sequence[int]) -> DataFrame:
-    """Add ``pred_<slot>`` (int). Boosted slots take the argmax over the classes seen in training."""
-    out = model.transform(df)
+    """Add ``pred_<slot>`` (int).
+
+    Boosted slots score each one-vs-rest sub-model with its own JVM transform
+    and take the argmax of the positive-class margins over the classes seen in
+    training (ties to the lower class); no Python runs per row.
+    """
     col = f"pred_{slot}"
     if slot == "rf":
-        out = out.withColumn(col, F.col("prediction").cast("int"))
-    else:
-        raw = vector_to_array("rawPrediction")
-        best = None
-        for k in classes:
-            cand = F.struct(raw[k].alias("score"), F.lit(-k).alias("neg"))
-            best = cand if best is None else F.greatest(best, cand)
-        out = out.withColumn(col, (-best["neg"]).cast("int"))
-    return out.drop("prediction", "rawPrediction", "probability")
+        out = model.transform(df).withColumn(col, F.col("prediction").cast("int"))
+        return out.drop("prediction", "rawPrediction", "probability")
+    out = df
+    tmp = []
+    for k, sub in enumerate(model.models):
+        raw, pred, prob = f"__raw{k}", f"__pred{k}", f"__prob{k}"
+        sub = sub.copy()
+        sub.setFeaturesCol("features").setRawPredictionCol(raw).setPredictionCol(pred).setProbabilityCol(prob)
+        out = sub.transform(out)
+        tmp += [raw, pred, prob]
+    best = None
+    for k in classes:
+        cand = F.struct(vector_to_array(f"__raw{k}")[1].alias("score"), F.lit(-k).alias("neg"))
+        best = cand if best is None else F.greatest(best, cand)
+    return out.withColumn(col, (-best["neg"]).cast("int")).drop(*tmp)
 
 
 @dataclass

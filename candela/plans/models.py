@@ -55,8 +55,12 @@ FIT_THREADS = 8
 SIGNAL_INTERVAL = "4h"
 
 
+# Bumped whenever the store's layout or scoring rules change, so older stores are not reused.
+STORE_FORMAT = 2
+
+
 def _store_key(spark: SparkSession, tables_dir: str, features: Sequence[str], params: dict | None) -> str:
-    parts = [tables_dir]
+    parts = [f"format-{STORE_FORMAT}", tables_dir]
     for t in ("klines", "watchlist"):
         parts.append(fs.content_signature(spark, table_path(tables_dir, t)))
     parts += [",".join(features), json.dumps(params or {}, sort_keys=True), json.dumps(ml.DEFAULT_PARAMS, sort_keys=True)]
@@ -158,6 +162,17 @@ def load_bundles(
     return dict(zip(series, loaded))
 
 
+# Series scored per plan: each chunk's plan is a union over at most this many
+# series, so plans stay bounded however many series have bundles.
+SCORE_CHUNK = 32
+
+
+def chunks(bundles: dict[tuple, ml.Bundle], size: int = SCORE_CHUNK):
+    items = list(bundles.items())
+    for i in range(0, len(items), size):
+        yield i // size, dict(items[i : i + size])
+
+
 def score_by_series(rows: DataFrame, bundles: dict[tuple, ml.Bundle], key_cols=SERIES_KEY) -> DataFrame | None:
     """Score each series' rows with its own bundle; union of the per-series results."""
     parts = []
@@ -230,17 +245,20 @@ def bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = bundle_series(spark, root)
     bundles = load_bundles(spark, root, series, cached=False)
     design = spark.read.parquet(f"{root}/design")
-    rescored = score_by_series(design, bundles)
-    rows = []
-    if rescored is not None:
-        fitted = read_fitted(spark, root).select(*CANDLE_KEY, *[F.col(p).alias(f"fit_{p}") for p in PREDS])
-        same = F.lit(True)
-        for p in PREDS:
-            same = same & F.col(p).eqNullSafe(F.col(f"fit_{p}"))
-        cmp = rescored.join(fitted, list(CANDLE_KEY), "full_outer").groupBy(*SERIES_KEY).agg(
-            F.bool_and(F.coalesce(same, F.lit(False))).alias("same_predictions")
+    fitted = read_fitted(spark, root).select(*CANDLE_KEY, *[F.col(p).alias(f"fit_{p}") for p in PREDS])
+    same = F.lit(True)
+    for p in PREDS:
+        same = same & F.col(p).eqNullSafe(F.col(f"fit_{p}"))
+    rows = {}
+    for _, chunk in chunks(bundles):
+        rescored = score_by_series(design, chunk)
+        keys = spark.createDataFrame(list(chunk), "symbol string, interval string")
+        cmp = (
+            rescored.join(fitted.join(keys, list(SERIES_KEY), "left_semi"), list(CANDLE_KEY), "full_outer")
+            .groupBy(*SERIES_KEY)
+            .agg(F.bool_and(F.coalesce(same, F.lit(False))).alias("same_predictions"))
         )
-        rows = {(r[0], r[1]): r[2] for r in cmp.collect()}
+        rows.update({(r[0], r[1]): r[2] for r in cmp.collect()})
     schema = T.StructType(
         [
             T.StructField("symbol", T.StringType()),
@@ -261,6 +279,26 @@ def _voted(df: DataFrame) -> DataFrame:
     return df.withColumn("pred_majority", voting.vote_lowest(PREDS))
 
 
+PREDICTION_SCHEMA = T.StructType(
+    [
+        T.StructField("open_time", T.TimestampType()),
+        *[T.StructField(p, T.IntegerType()) for p in (*PREDS, "pred_majority")],
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+    ]
+)
+
+
+def _score_to_table(spark: SparkSession, rows: DataFrame, bundles: dict, path: str) -> DataFrame:
+    """Score and vote series by series in bounded chunks, writing each chunk's series to ``path``."""
+    for _, chunk in chunks(bundles):
+        scored = score_by_series(rows, chunk)
+        write_series(_voted(scored).select(*CANDLE_KEY, *PREDS, "pred_majority"), path)
+    if not bundles:
+        return spark.createDataFrame([], PREDICTION_SCHEMA).select(*CANDLE_KEY, *PREDS, "pred_majority")
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(path).select(*CANDLE_KEY, *PREDS, "pred_majority")
+
+
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every labeled row of each series with a bundle and take the batch majority vote.
 
@@ -277,12 +315,7 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out_dir}/series_without_bundle"
     )
     write_series(rows.join(have, list(SERIES_KEY), "left_semi"), f"{out_dir}/input")
-    scored = score_by_series(spark.read.parquet(f"{out_dir}/input"), bundles)
-    if scored is None:
-        return spark.createDataFrame([], "symbol string, interval string, open_time timestamp, pred_rf int, pred_xgb int, pred_lgbm int, pred_majority int")
-    preds = _voted(scored).select(*CANDLE_KEY, *PREDS, "pred_majority")
-    write_series(preds, f"{out_dir}/predictions")
-    stored = spark.read.parquet(f"{out_dir}/predictions")
+    stored = _score_to_table(spark, spark.read.parquet(f"{out_dir}/input"), bundles, f"{out_dir}/predictions")
     counts = stored.groupBy(*SERIES_KEY, "pred_majority").agg(F.count(F.lit(1)).alias("rows"))
     counts.withColumn("signal", voting.signal_name(F.col("pred_majority"))).write.mode("overwrite").parquet(
         f"{out_dir}/signal_counts"
@@ -304,12 +337,7 @@ def live_batch_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
         complete = complete & F.col(c).isNotNull()
     path = new_work_dir(spark, "live_signals")
     write_series(newest.where(complete).select(*CANDLE_KEY, *ml_inputs()), f"{path}/input")
-    scored = score_by_series(spark.read.parquet(f"{path}/input"), bundles)
-    if scored is None:
-        return spark.createDataFrame([], "symbol string, interval string, open_time timestamp, pred_rf int, pred_xgb int, pred_lgbm int, pred_majority int")
-    out = _voted(scored).select(*CANDLE_KEY, *PREDS, "pred_majority")
-    write_series(out, f"{path}/signals")
-    return spark.read.parquet(f"{path}/signals").select(*CANDLE_KEY, *PREDS, "pred_majority")
+    return _score_to_table(spark, spark.read.parquet(f"{path}/input"), bundles, f"{path}/signals")
 
 
 def ml_inputs() -> tuple[str, ...]:
@@ -349,19 +377,23 @@ def answer_requests(spark: SparkSession, reqs: DataFrame, root: str) -> DataFram
     path = new_work_dir(spark, "signal_vectors")
     vectors.write.mode("overwrite").partitionBy("coin").parquet(path)
     vectors = spark.read.schema(vectors.schema).parquet(path)
-    scored = score_by_series(vectors, bundles, key_cols=("coin",))
-    if scored is None:
-        return errors
     label = voting.vote_first(PREDS)
-    answers = scored.withColumn("__label", label).select(
-        "request_id",
-        voting.signal_name(F.col("__label")).alias("signal"),
-        voting.confidence(F.col("__label"), PREDS).alias("confidence"),
-        *[F.col(f"pred_{s}").alias(f"vote_{s}") for s in MODEL_SLOTS],
-        "fallback",
-        F.lit(None).cast("string").alias("error"),
-    )
-    return round_computed(answers.unionByName(errors))
+    answered = f"{path}.answers"
+    for i, chunk in chunks(bundles):
+        scored = score_by_series(vectors, chunk, key_cols=("coin",))
+        answers = scored.withColumn("__label", label).select(
+            "request_id",
+            voting.signal_name(F.col("__label")).alias("signal"),
+            voting.confidence(F.col("__label"), PREDS).alias("confidence"),
+            *[F.col(f"pred_{s}").alias(f"vote_{s}") for s in MODEL_SLOTS],
+            "fallback",
+            F.lit(None).cast("string").alias("error"),
+        )
+        answers.write.mode("overwrite").parquet(f"{answered}/chunk={i}")
+    if not bundles:
+        return errors
+    stored = spark.read.schema(errors.schema).parquet(answered).select(*errors.columns)
+    return round_computed(stored.unionByName(errors))
 
 
 def latest_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
