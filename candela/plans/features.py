@@ -38,8 +38,14 @@ LABELED_SCHEMA = T.StructType(
 PASSED_THROUGH = CANDLE_COLUMNS + ("target_close_shift_6",)
 
 
-def load_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return candles(read_table(spark, tables_dir, "klines"))
+def load_candles(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Merged candles of the dataset; ``fields`` limits the value columns read (default: all)."""
+    landed = read_table(spark, tables_dir, "klines")
+    return candles(landed) if fields is None else candles(landed, fields)
+
+
+# Indicators need only the close price.
+PRICE_ONLY = ("close",)
 
 
 def feature_rows(candle_df: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def labeled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _indicator_job(spark: SparkSession, tables_dir: str, op, cols: tuple[str, ...]) -> DataFrame:
-    df = op(load_candles(spark, tables_dir))
+    df = op(load_candles(spark, tables_dir, PRICE_ONLY))
     return round_computed(df.select(*CANDLE_KEY, *cols), exact=PASSED_THROUGH)
 
 
@@ -175,7 +181,7 @@ def latest_indicator_rows(candle_df: DataFrame) -> DataFrame:
 
 def latest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch indicators for the newest candle of each series."""
-    df = latest_indicator_rows(load_candles(spark, tables_dir))
+    df = latest_indicator_rows(load_candles(spark, tables_dir, PRICE_ONLY))
     return round_computed(df.select(*CANDLE_KEY, "close", *INDICATOR_COLUMNS), exact=("close",))
 
 
@@ -246,7 +252,7 @@ def dialect_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both dialects are computed over the same series in one partitioning; the
     comparison is unpivoted and aggregated per series and indicator.
     """
-    df = ind.indicators(load_candles(spark, tables_dir), dialect="batch")
+    df = ind.indicators(load_candles(spark, tables_dir, PRICE_ONLY), dialect="batch")
     df = df.withColumnsRenamed({c: f"batch_{c}" for c in INDICATOR_COLUMNS})
     df = ind.indicators(df, dialect="serving")
     pairs = F.array(

@@ -85,7 +85,7 @@ def selected_series(watchlist: DataFrame) -> DataFrame:
 def series_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected watchlist series with their candle counts; ``missing`` when there are none."""
     sel = selected_series(read_table(spark, tables_dir, "watchlist"))
-    counts = load_candles(spark, tables_dir).groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("candles"))
+    counts = load_candles(spark, tables_dir, ()).groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("candles"))
     out = sel.join(counts, list(SERIES_KEY), "left").select(
         *SERIES_KEY, F.coalesce(F.col("candles"), F.lit(0)).cast("long").alias("candles")
     )
@@ -95,7 +95,7 @@ def series_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest ``history_limit`` candles of each selected series."""
     sel = selected_series(read_table(spark, tables_dir, "watchlist"))
-    c = load_candles(spark, tables_dir).select(*SERIES_KEY, "open_time", "close").join(sel, list(SERIES_KEY))
+    c = load_candles(spark, tables_dir, ("close",)).select(*SERIES_KEY, "open_time", "close").join(sel, list(SERIES_KEY))
     rank = F.row_number().over(series_window(SERIES_KEY, F.col("open_time").desc()))
     return (
         c.withColumn("rank_from_newest", rank)

@@ -39,7 +39,7 @@ def type_landed(landed: DataFrame) -> DataFrame:
     typed["close_time"] = F.timestamp_millis(F.col("close_time").cast("long"))
     typed["number_of_trades"] = F.col("number_of_trades").cast("long")
     typed["ignore"] = parse_integer("ignore")
-    return landed.withColumns(typed)
+    return landed.withColumns({k: v for k, v in typed.items() if k in landed.columns})
 
 
 def latest_landed(landed: DataFrame, version_cols: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
@@ -54,15 +54,22 @@ def latest_landed(landed: DataFrame, version_cols: tuple[str, ...] = VERSION_ORD
     )
 
 
-def merge_landed(landed: DataFrame) -> DataFrame:
+VALUE_FIELDS = tuple(f for f in KLINE_FIELDS if f != "open_time")
+
+
+def merge_landed(landed: DataFrame, fields: tuple[str, ...] = VALUE_FIELDS) -> DataFrame:
     """Typed candles with ``fetch_id`` and ``fetched_at``, the latest fetch winning.
 
     Deduplicates on the raw text first, so parsing runs once per candle.
+    ``fields`` limits the value columns carried (and so read from storage):
+    the winning row is chosen on the whole key, whatever is carried.
     """
-    raw = landed.select(*CANDLE_KEY, *[f for f in KLINE_FIELDS if f != "open_time"], *LANDED_EXTRA)
-    return type_landed(latest_landed(raw)).select(*MERGED_COLUMNS)
+    raw = landed.select(*CANDLE_KEY, *fields, *LANDED_EXTRA)
+    out = type_landed(latest_landed(raw))
+    return out.select(*[c for c in MERGED_COLUMNS if c in out.columns])
 
 
-def candles(landed: DataFrame) -> DataFrame:
+def candles(landed: DataFrame, fields: tuple[str, ...] = VALUE_FIELDS) -> DataFrame:
     """Typed candles without fetch bookkeeping: the input of every indicator job."""
-    return merge_landed(landed).select(*CANDLE_COLUMNS)
+    out = merge_landed(landed, fields)
+    return out.select(*[c for c in CANDLE_COLUMNS if c in out.columns])
