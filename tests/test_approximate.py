@@ -10,7 +10,7 @@ def test_distinct_candles_within_five_percent(spark, tables):
     d = f"{tables}/sf0.01"
     got = {r.symbol: (r.landed_rows, r.candles) for r in quality.approx_distinct_candles(spark, d).collect()}
     k = pd.read_parquet(f"{d}/klines.parquet")
-    exact = k.groupby("symbol").apply(lambda g: len(g[["interval", "open_time"]].drop_duplicates()))
+    exact = k[["symbol", "interval", "open_time"]].drop_duplicates().groupby("symbol").size()
     for sym, n in exact.items():
         assert got[sym][0] == (k.symbol == sym).sum()
         assert abs(got[sym][1] - n) <= 0.05 * n
