@@ -51,8 +51,17 @@ DEFAULT_PARAMS = {
 }
 
 
-def make_estimator(slot: str, params: dict | None = None):
+# Boosting checkpoints its prediction/error data every 10 rounds when a
+# checkpoint folder is set. Below this many training rows the data is tiny and
+# recomputing it after a lost executor is cheap, so the checkpoint is skipped
+# (it costs about a third of the fit time there). Results are the same.
+CHECKPOINT_MIN_ROWS = 1_000_000
+
+
+def make_estimator(slot: str, params: dict | None = None, train_rows: int | None = None):
     p = dict(DEFAULT_PARAMS[slot], **(params or {}))
+    if slot != "rf" and "checkpointInterval" not in p:
+        p["checkpointInterval"] = 10 if train_rows is None or train_rows >= CHECKPOINT_MIN_ROWS else -1
     if slot == "rf":
         return RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, **p
@@ -212,6 +221,6 @@ def fit_bundle(
     design = design.select("features", "label", "weight").repartition(parts).cache()
     bundle = Bundle(symbol, interval, list(features), stats, classes)
     for slot in slots:
-        bundle.models[slot] = make_estimator(slot, (params or {}).get(slot)).fit(design)
+        bundle.models[slot] = make_estimator(slot, (params or {}).get(slot), train_rows=n).fit(design)
     design.unpersist()
     return bundle
