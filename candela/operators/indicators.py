@@ -187,3 +187,18 @@ def indicators(
     df = _macd_from(df, keys, order, dialect)
     df = bollinger(df, keys, order, price, dialect=dialect)
     return df.select(*[c for c in df.columns if c not in INDICATOR_COLUMNS], *INDICATOR_COLUMNS)
+
+
+def serving_from_batch(df: DataFrame, keys: Keys = SERIES_KEY, order: str = "open_time", price: str = "close") -> DataFrame:
+    """Serving-dialect values of the drift-prone indicators, next to batch columns named ``batch_<name>``.
+
+    Returns, means and bands are the same in both dialects, so only the
+    serving volatility (of simple returns), history-weighted EMAs and MACD,
+    the strict RSI and the absolute band width are computed.
+    """
+    df = df.withColumn("return", F.col("batch_return"))
+    df = volatility(df, "return", keys, order)
+    df = ema_adjusted(df, keys, order, price, {**{f"ema_{n}": n for n in EMA_SPANS}, _FAST: MACD_FAST, _SLOW: MACD_SLOW})
+    df = _macd_from(df, keys, order, "serving")
+    df = rsi(df, keys, order, price, dialect="serving")
+    return df.withColumn("bb_width", F.col("batch_bb_upper") - F.col("batch_bb_lower"))

@@ -254,7 +254,7 @@ def dialect_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df = ind.indicators(load_candles(spark, tables_dir, PRICE_ONLY), dialect="batch")
     df = df.withColumnsRenamed({c: f"batch_{c}" for c in INDICATOR_COLUMNS})
-    df = ind.indicators(df, dialect="serving")
+    df = ind.serving_from_batch(df)
     pairs = F.array(
         *[
             F.struct(F.lit(c).alias("indicator"), F.abs(F.col(f"batch_{c}") - F.col(c)).alias("diff"))
