@@ -112,10 +112,9 @@ def _scan_many(
             local[o] = (t, f"__{t}_loc{i}")
             df = df.withColumn(local[o][1], F.exp(-e) * F.sum(b * F.exp(e)).over(wb))
     # At a block's first row, the previous row is the previous block's end.
-    prev = {}
+    prev = {f"__{t}_pe": F.lag(n[t]["e"]).over(w) for t in terms}
     for o, (t, loc) in local.items():
         prev[f"{loc}_p"] = F.lag(loc).over(w)
-        prev[f"{loc}_pe"] = F.lag(n[t]["e"]).over(w)
     df = df.withColumns(prev)
     # y_end(b-1) = local_end(b-1) + exp(-e_end(b-1)) * local_end(b-2); the dropped
     # term is scaled by the decay over two whole blocks, below exp(-40).
@@ -126,7 +125,7 @@ def _scan_many(
     df = df.withColumns(older)
     carry_in = {}
     for o, (t, loc) in local.items():
-        end_value = F.coalesce(F.col(f"{loc}_p"), F.lit(0.0)) + F.exp(-F.coalesce(F.col(f"{loc}_pe"), F.lit(0.0))) * F.coalesce(
+        end_value = F.coalesce(F.col(f"{loc}_p"), F.lit(0.0)) + F.exp(-F.coalesce(F.col(f"__{t}_pe"), F.lit(0.0))) * F.coalesce(
             F.col(f"{loc}_pp"), F.lit(0.0)
         )
         carry_in[f"{loc}_c"] = F.last(F.when(F.col(n[t]["start"]), end_value), ignorenulls=True).over(run)
@@ -138,7 +137,8 @@ def _scan_many(
         }
     )
     drop = [c for t in terms for c in n[t].values()]
-    drop += [f"{loc}{sfx}" for _o, (_t, loc) in local.items() for sfx in ("", "_p", "_pe", "_pp", "_c")]
+    drop += [f"{loc}{sfx}" for _o, (_t, loc) in local.items() for sfx in ("", "_p", "_pp", "_c")]
+    drop += [f"__{t}_pe" for t in terms]
     return df.drop(*drop)
 
 
