@@ -8,12 +8,13 @@ gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "candela") -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
@@ -58,9 +59,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder ``<checkpoint root>/candela/<name>/<unique id>`` for one run's outputs."""
-    root = checkpoint_root(spark)
-    path = f"{root}/candela/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A path ``<checkpoint root>/candela/<name>/<unique id>`` for one run's outputs.
+
+    Only the path is made up here; the folder appears with Spark's first write
+    to it, on whatever storage the checkpoint root names.
+    """
+    path = f"{checkpoint_root(spark)}/candela/{name}/{uuid.uuid4().hex}"
+    _made_here.add(path)
     return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder from :func:`new_work_dir`, or one inside it, once its data is not needed.
+
+    Paths that this process did not make are refused.
+    """
+    if not any(path == made or path.startswith(f"{made}/") for made in _made_here):
+        raise ValueError(f"not a work folder of this run: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
