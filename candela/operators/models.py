@@ -1,226 +1,133 @@
-"""Per-series tree ensembles on MLlib: estimators, bundles and scoring.
+"""Tree ensembles per candle series, fitted and applied as grouped Spark jobs.
 
-Three model slots are kept under their historical names because they appear
-in output columns:
+Three model slots keep their historical names, which appear in output columns:
 
-* ``rf``   - random forest, 200 trees grown as deep as MLlib allows (30),
-  Gini impurity, sqrt(features) per split, balanced class weights.
-* ``xgb``  - multiclass gradient-boosted trees (one-vs-rest), 100 rounds,
-  depth 6, learning rate 0.3, unweighted.
-* ``lgbm`` - multiclass gradient-boosted trees (one-vs-rest), 100 rounds,
-  up to 31 leaves (depth 5), learning rate 0.1, at least 20 rows per leaf.
+* ``rf``   - random forest, 200 trees without depth limit, Gini impurity,
+  root of the feature count tried per split, balanced class weights.
+* ``xgb``  - boosted trees on the multiclass log loss, 100 rounds, depth 6,
+  learning rate 0.3.
+* ``lgbm`` - the same loss and rounds, grown leaf by leaf to 31 leaves of at
+  least 20 rows, learning rate 0.1.
 
-All use seed 42. The label always carries three-class metadata, so a class
-missing from a series' training rows is still a class; the boosted slots never
-predict such a class (their argmax is taken over the classes seen in
-training).
-
-A bundle is one folder per series holding the fitted models, the training
-scaler statistics and a manifest (ordered features, slots, classes seen).
+A bundle is the rows of one series in the bundle table: a row per slot with
+its trees, scaler statistics and ordered feature list. Every series is one
+task of a grouped job, so nothing about a series passes through the driver.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-
-from pyspark.ml.classification import (
-    GBTClassifier,
-    OneVsRest,
-    OneVsRestModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from candela.schemas import MODEL_SLOTS
-from candela.sources import fs
 
-SEED = 42
-N_CLASSES = 3
-LABEL_META = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES, "name": "label"}}
-
-DEFAULT_PARAMS = {
-    "rf": {"numTrees": 200, "maxDepth": 30, "impurity": "gini", "featureSubsetStrategy": "sqrt"},
-    "xgb": {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3},
-    "lgbm": {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "minInstancesPerNode": 20},
-}
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from candela.functions.trees import Ensemble, Growth, fit_boosted, fit_forest
+from candela.operators.dataset import class_weights
+from candela.schemas import MODEL_SLOTS, SERIES_KEY
 
-# Boosting checkpoints its prediction/error data every 10 rounds when a
-# checkpoint folder is set. Below this many training rows the data is tiny and
-# recomputing it after a lost executor is cheap, so the checkpoint is skipped
-# (it costs about a third of the fit time there). Results are the same.
-CHECKPOINT_MIN_ROWS = 1_000_000
+#: Training rows of a series beyond which an even share of them is used to fit.
+MAX_FIT_ROWS = 200_000
+TREE_SCHEMA = (
+    "roots array<int>, node_feature array<int>, threshold array<double>, left array<int>, right array<int>, "
+    "value array<double>, classes array<int>"
+)
+MODEL_SCHEMA = f"symbol string, interval string, slot string, {TREE_SCHEMA}"
 
 
-def make_estimator(slot: str, params: dict | None = None, train_rows: int | None = None):
-    p = dict(DEFAULT_PARAMS[slot], **(params or {}))
-    if slot != "rf" and "checkpointInterval" not in p:
-        p["checkpointInterval"] = 10 if train_rows is None or train_rows >= CHECKPOINT_MIN_ROWS else -1
+def fit_slot(slot: str, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Ensemble:
     if slot == "rf":
-        return RandomForestClassifier(
-            featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, **p
-        )
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=SEED, **p)
-    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=N_CLASSES)
+        return fit_forest(x, y, weight)
+    if slot == "xgb":
+        return fit_boosted(x, y, Growth(max_depth=6, min_weight=1.0, ridge=1.0), rate=0.3)
+    if slot == "lgbm":
+        return fit_boosted(x, y, Growth(max_leaves=31, min_rows=20, min_weight=1e-3), rate=0.1)
+    raise ValueError(f"unknown model slot: {slot}")
+
+
+def train_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per series: the ordered feature list with the training rows' means and deviations (0 becomes 1)."""
+    number = [F.col(f).cast("double") for f in features]
+    deviations = [F.stddev_pop(x) for x in number]
+    return rows.where(F.col("split") == "train").groupBy(*SERIES_KEY).agg(
+        F.array(*map(F.lit, features)).alias("features"),
+        F.array(*map(F.avg, number)).alias("mean"),
+        F.array(*[F.when(d == 0, F.lit(1.0)).otherwise(d) for d in deviations]).alias("scale"),
+    )
 
 
-def with_label_meta(df: DataFrame) -> DataFrame:
-    return df.withColumn("label", F.col("label").cast("double").alias("label", metadata=LABEL_META))
+def standard_vector(features: Sequence[str]) -> Column:
+    """The standardised features of a row that carries its series' ``mean`` and ``scale``."""
+    return F.array(*[(F.col(f).cast("double") - F.col("mean")[i]) / F.col("scale")[i] for i, f in enumerate(features)])
 
 
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
+def fit_bundles(rows: DataFrame, features: Sequence[str], slots: Sequence[str] = MODEL_SLOTS, max_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """The bundle table for labeled ``rows`` with their ``split``: a row per series and slot.
 
+    Each model is one group of the job. Of a series with more than about
+    ``max_rows`` training rows, an even share chosen by a hash of the time is
+    used to fit; statistics and class weights always cover all training rows.
+    """
+    statistics = train_statistics(rows, features)
+    weights = class_weights(rows)
+    sizes = weights.groupBy(*SERIES_KEY).agg(F.sum("train_rows").alias("n"))
+    share = F.pmod(F.xxhash64("open_time"), F.lit(1_000_000)) < F.lit(1e6 * max_rows) / F.col("n")
+    train = (
+        rows.where(F.col("split") == "train")
+        .join(weights, [*SERIES_KEY, "label"])
+        .join(sizes, list(SERIES_KEY))
+        .where(share)
+        .join(statistics, list(SERIES_KEY))
+        .select(*SERIES_KEY, "open_time", "label", "weight", standard_vector(features).alias("x"))
+        .withColumn("slot", F.explode(F.array(*map(F.lit, slots))))
+    )
 
-def standardise_with(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """``(x - mean) / scale`` with a bundle's statistics, as literals: no join."""
-    return df.withColumns({f: (F.col(f).cast("double") - F.lit(m)) / F.lit(s) for f, (m, s) in stats.items()})
+    def fit(key: tuple[str, str, str], part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("open_time")
+        model = fit_slot(key[2], np.stack(part["x"]), part["label"].to_numpy(dtype=np.int64), part["weight"].to_numpy())
+        trees = [model.roots, model.feature, model.threshold, model.left, model.right, model.value.ravel(), model.classes]
+        return pd.DataFrame([[*key, *trees]], columns=[f.split()[0] for f in MODEL_SCHEMA.split(", ")])
 
+    # A fit takes long for few bytes, so the groups are dealt over many tasks whatever their size.
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    dealt = train.repartition(tasks, *SERIES_KEY, "slot")
+    return dealt.groupBy(*SERIES_KEY, "slot").applyInPandas(fit, MODEL_SCHEMA).join(statistics, list(SERIES_KEY))
 
-def predict(model, df: DataFrame, slot: str, classes: Sequence[int]) -> DataFrame:
-    """Add ``pred_<slot>`` (int).
 
-    Boosted slots score each one-vs-rest sub-model with its own JVM transform
-    and take the argmax of the positive-class margins over the classes seen in
-    training (ties to the lower class); no Python runs per row.
-    """
-    col = f"pred_{slot}"
-    if slot == "rf":
-        out = model.transform(df).withColumn(col, F.col("prediction").cast("int"))
-        return out.drop("prediction", "rawPrediction", "probability")
-    out = df
-    tmp = []
-    for k, sub in enumerate(model.models):
-        raw, pred, prob = f"__raw{k}", f"__pred{k}", f"__prob{k}"
-        sub = sub.copy()
-        sub.setFeaturesCol("features").setRawPredictionCol(raw).setPredictionCol(pred).setProbabilityCol(prob)
-        out = sub.transform(out)
-        tmp += [raw, pred, prob]
-    best = None
-    for k in classes:
-        cand = F.struct(vector_to_array(f"__raw{k}")[1].alias("score"), F.lit(-k).alias("neg"))
-        best = cand if best is None else F.greatest(best, cand)
-    return out.withColumn(col, (-best["neg"]).cast("int")).drop(*tmp)
-
-
-@dataclass
-class Bundle:
-    """A series' saved models, scaler statistics and ordered feature list."""
-
-    symbol: str
-    interval: str
-    features: list[str]
-    stats: dict[str, tuple[float, float]]
-    classes: list[int]
-    models: dict = field(default_factory=dict)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Standardise and score ``df`` (raw features) with every slot, in slot order."""
-        scaled = assemble(standardise_with(df, self.stats), self.features)
-        for slot, model in self.models.items():
-            scaled = predict(model, scaled, slot, self.classes)
-        return scaled.drop("features")
-
-
-def bundle_path(root: str, symbol: str, interval: str) -> str:
-    return f"{root}/symbol={symbol}/interval={interval}"
-
-
-def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    for slot, model in bundle.models.items():
-        model.write().overwrite().save(f"{path}/{slot}")
-    manifest = {
-        "symbol": bundle.symbol,
-        "interval": bundle.interval,
-        "features": bundle.features,
-        "classes": bundle.classes,
-        "slots": [s for s in MODEL_SLOTS if s in bundle.models],
-        "dialect": "batch",
-    }
-    stats = {"features": bundle.features, "mean": [bundle.stats[f][0] for f in bundle.features],
-             "scale": [bundle.stats[f][1] for f in bundle.features]}
-    fs.write_text(spark, f"{path}/scaler.json", json.dumps(stats))
-    fs.write_text(spark, f"{path}/manifest.json", json.dumps(manifest))
-
-
-def _read_part(spark: SparkSession, folder: str, name: str) -> str:
-    try:
-        return fs.read_text(spark, f"{folder}/{name}")
-    except FileNotFoundError:
-        raise FileNotFoundError(f"bundle is missing {name}: {folder}") from None
-
-
-LOADERS = {"rf": RandomForestClassificationModel, "xgb": OneVsRestModel, "lgbm": OneVsRestModel}
-
-
-def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Load a bundle: the slots that exist, in rf, xgb, lgbm order.
-
-    A bundle without scaler statistics, feature list or any model is an error.
-    """
-    manifest = json.loads(_read_part(spark, path, "manifest.json"))
-    stats = json.loads(_read_part(spark, path, "scaler.json"))
-    features = manifest.get("features") or []
-    if not features:
-        raise ValueError(f"bundle has no feature list: {path}")
-    models = {}
-    for slot in MODEL_SLOTS:
-        if fs.exists(spark, f"{path}/{slot}"):
-            models[slot] = LOADERS[slot].load(f"{path}/{slot}")
-    if not models:
-        raise ValueError(f"bundle has no models: {path}")
-    return Bundle(
-        symbol=manifest["symbol"],
-        interval=manifest["interval"],
-        features=features,
-        stats={f: (m, s) for f, m, s in zip(stats["features"], stats["mean"], stats["scale"])},
-        classes=manifest["classes"],
-        models=models,
-    )
+def load_bundles(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bundle table; a bundle without statistics, feature list or trees is an error."""
+    bundles = spark.read.parquet(path)
+    whole = (F.size("features") > 0) & (F.size("mean") == F.size("features")) & (F.size("scale") == F.size("features")) & (F.size("roots") > 0)
+    broken = bundles.where(~F.coalesce(whole, F.lit(False))).select(*SERIES_KEY, "slot").first()
+    if broken:
+        raise ValueError(f"incomplete bundle in {path}: {' '.join(map(str, broken))}")
+    return bundles
 
 
-def fit_bundle(
-    spark: SparkSession,
-    rows: DataFrame,
-    symbol: str,
-    interval: str,
-    features: Sequence[str],
-    slots: Sequence[str] = MODEL_SLOTS,
-    params: dict | None = None,
-) -> Bundle:
-    """Fit every slot on one series' training rows (raw features, ``label``, ``split``).
+def score_rows(rows: DataFrame, bundles: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and a ``pred_<slot>`` per slot, for the rows whose series has a bundle.
 
-    Scaler statistics and class weights come from the training rows only.
+    Rows are standardised with the bundle's statistics. Slots that a bundle
+    lacks are null. A missing feature value goes the way of large values.
     """
-    train = rows.where(F.col("split") == "train")
-    aggs = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    counts = train.groupBy("label").count().collect()
-    st = train.agg(*aggs).first()
-    stats = {}
-    for i, f in enumerate(features):
-        s = st[f"s{i}"]
-        stats[f] = (float(st[f"m{i}"]), 1.0 if not s else float(s))
-    n = sum(r["count"] for r in counts)
-    k = len(counts)
-    weights = {int(r["label"]): n / (k * r["count"]) for r in counts}
-    classes = sorted(weights)
-    wexpr = F.lit(0.0)
-    for lab, w in weights.items():
-        wexpr = F.when(F.col("label") == lab, F.lit(w)).otherwise(wexpr)
-    design = with_label_meta(assemble(standardise_with(train, stats), features)).withColumn("weight", wexpr)
-    parts = max(1, n // 500_000)
-    design = design.select("features", "label", "weight").repartition(parts).cache()
-    bundle = Bundle(symbol, interval, list(features), stats, classes)
-    for slot in slots:
-        bundle.models[slot] = make_estimator(slot, (params or {}).get(slot), train_rows=n).fit(design)
-    design.unpersist()
-    return bundle
+    statistics = bundles.groupBy(*SERIES_KEY).agg(F.first("mean").alias("mean"), F.first("scale").alias("scale"))
+    ready = rows.join(statistics, list(SERIES_KEY)).select(*dict.fromkeys([*SERIES_KEY, *keep]), standard_vector(features).alias("x"))
+    kept = [ready.schema[c] for c in keep]
+    schema = T.StructType([*kept, *[T.StructField(f"pred_{s}", T.IntegerType()) for s in MODEL_SLOTS]])
+
+    def score(part: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        found = part[list(keep)].copy()
+        x = np.stack(part["x"]).astype(float) if len(part) else np.zeros((0, len(features)))
+        by_slot = {m.slot: m for m in models.itertuples()}
+        for slot in MODEL_SLOTS:
+            if (m := by_slot.get(slot)) is None or not len(part):
+                found[f"pred_{slot}"] = pd.Series([None] * len(part), index=found.index, dtype="Int32")
+                continue
+            value = np.asarray(m.value).reshape(-1, len(m.classes))
+            trees = (m.roots, m.node_feature, m.threshold, m.left, m.right, value, m.classes)
+            found[f"pred_{slot}"] = Ensemble(*map(np.asarray, trees)).predict(x)
+        return found
+
+    return ready.groupBy(*SERIES_KEY).cogroup(bundles.groupBy(*SERIES_KEY)).applyInPandas(score, schema)

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from candela.operators import dataset as ds
 from candela.plans.features import LABELED_SCHEMA, labeled_rows, load_candles
-from candela.plans.present import round_computed
 from candela.schemas import CANDLE_KEY, MODEL_FEATURES, SERIES_KEY
 from candela.session import new_work_dir
 from candela.sources.sinks import read_series, write_series
@@ -35,28 +34,25 @@ def choose_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced class weights per series from its training labels."""
     out = ds.class_weights(split_rows(spark, tables_dir))
-    return round_computed(out.select(*SERIES_KEY, F.col("label").cast("int"), "train_rows", "weight"))
+    return out.select(*SERIES_KEY, F.col("label").cast("int"), "train_rows", "weight")
 
 
 def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series and feature: training mean and population deviation (0 becomes 1)."""
-    return round_computed(ds.scaler_stats(split_rows(spark, tables_dir)))
+    return ds.scaler_stats(split_rows(spark, tables_dir))
 
 
 def scaler_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labeled row's 25 features standardised with its series' training statistics, long form."""
     scaled = ds.standardise(split_rows(spark, tables_dir))
-    return round_computed(ds.unpivot(scaled, CANDLE_KEY, MODEL_FEATURES, "feature", "value"))
+    return ds.unpivot(scaled, CANDLE_KEY, MODEL_FEATURES, "feature", "value")
 
 
 def assemble_xy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labeled row's ordered raw feature vector and integer label, with its split."""
     df = split_rows(spark, tables_dir)
-    # Computed indicator values are presented to 6 decimals, copied candle values exactly.
-    n_exact = MODEL_FEATURES.index("return")
-    raw = F.array(*[F.col(f).cast("double") for f in MODEL_FEATURES])
-    feats = F.transform(raw, lambda x, i: F.when(i >= n_exact, F.round(x, 6)).otherwise(x)).alias("features")
-    return df.select(*CANDLE_KEY, "split", feats, F.col("label").cast("int"))
+    vector = F.array(*[F.col(f).cast("double") for f in MODEL_FEATURES]).alias("features")
+    return df.select(*CANDLE_KEY, "split", vector, F.col("label").cast("int"))
 
 
 def always_neutral_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +61,7 @@ def always_neutral_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = df.groupBy(*SERIES_KEY, "split").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("label") == 0, 1)).alias("neutral_rows")
     )
-    return round_computed(out.withColumn("accuracy", F.col("neutral_rows") / F.col("rows")))
+    return out.withColumn("accuracy", F.col("neutral_rows") / F.col("rows"))
 
 
 PROJECTION_SCHEMA = T.StructType(
@@ -78,7 +74,4 @@ def model_input_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     proj = ds.project_features(labeled_rows(load_candles(spark, tables_dir)), MODEL_FEATURES, CANDLE_KEY)
     path = new_work_dir(spark, "model_input")
     write_series(proj, path, clustered=True)
-    out = read_series(spark, path, PROJECTION_SCHEMA)
-    exact = ("open", "high", "low", "close", "volume", "quote_asset_volume",
-             "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume")
-    return round_computed(out, exact=exact)
+    return read_series(spark, path, PROJECTION_SCHEMA)

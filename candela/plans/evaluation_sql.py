@@ -6,7 +6,7 @@ rounded to 6 decimals as the jobs present them.
 
 from __future__ import annotations
 
-from candela.plans.features_sql import LABELED_CTES, _r6
+from candela.plans.features_sql import LABELED_CTES
 from candela.schemas import MODEL_FEATURES
 
 _Q = {"open": '"open"', "close": '"close"', "return": '"return"', "ignore": '"ignore"'}
@@ -82,7 +82,7 @@ CHRONO_SPLIT_SQL = f'{SPLIT_CTES}\nSELECT symbol, "interval", open_time, split F
 
 CLASS_WEIGHTS_SQL = f"""{SPLIT_CTES}
 SELECT symbol, "interval", label, train_rows,
-       {_r6('sum(train_rows) OVER (PARTITION BY symbol, "interval") / (count(*) OVER (PARTITION BY symbol, "interval") * train_rows)')} AS weight
+       sum(train_rows) OVER (PARTITION BY symbol, "interval") / (count(*) OVER (PARTITION BY symbol, "interval") * train_rows) AS weight
 FROM (SELECT symbol, "interval", label, count(*) AS train_rows FROM split_rows WHERE split = 'train'
       GROUP BY symbol, "interval", label)"""
 
@@ -93,8 +93,8 @@ _UNPIVOT = "UNPIVOT (SELECT symbol, \"interval\", open_time, split, " + ", ".joi
 
 SCALER_FIT_SQL = f"""{SPLIT_CTES},
 long AS ({_UNPIVOT})
-SELECT symbol, "interval", feature, {_r6('avg(x)')} AS mean,
-       {_r6('CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END')} AS scale
+SELECT symbol, "interval", feature, avg(x) AS mean,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
 FROM long WHERE split = 'train' GROUP BY symbol, "interval", feature"""
 
 SCALER_APPLY_SQL = f"""{SPLIT_CTES},
@@ -104,25 +104,23 @@ stats AS (
          CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
   FROM long WHERE split = 'train' GROUP BY symbol, "interval", feature
 )
-SELECT symbol, "interval", open_time, feature, {_r6('(x - mean) / scale')} AS value
+SELECT symbol, "interval", open_time, feature, (x - mean) / scale AS value
 FROM long JOIN stats USING (symbol, "interval", feature)"""
 
 ALWAYS_NEUTRAL_BASELINE_SQL = f"""{SPLIT_CTES}
 SELECT symbol, "interval", split, count(*) AS "rows", count(*) FILTER (WHERE label = 0) AS neutral_rows,
-       {_r6('(count(*) FILTER (WHERE label = 0)) / count(*)')} AS accuracy
+       (count(*) FILTER (WHERE label = 0)) / count(*) AS accuracy
 FROM split_rows GROUP BY symbol, "interval", split"""
 
-_KEEP = MODEL_FEATURES.index("return")
 ASSEMBLE_XY_SQL = f"""{SPLIT_CTES}
 SELECT symbol, "interval", open_time, split,
-       [{', '.join(f'CAST({_q(f)} AS DOUBLE)' if i < _KEEP else _r6(f'CAST({_q(f)} AS DOUBLE)') for i, f in enumerate(MODEL_FEATURES))}] AS features,
+       [{', '.join(f'CAST({_q(f)} AS DOUBLE)' for f in MODEL_FEATURES)}] AS features,
        label
 FROM split_rows"""
 
-_PROJ_EXACT = MODEL_FEATURES[:_KEEP]
 MODEL_INPUT_PROJECTION_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", open_time,
-       {', '.join(_q(f) if (f in _PROJ_EXACT) else f'{_r6(_q(f))} AS {_q(f)}' for f in MODEL_FEATURES)}
+       {', '.join(map(_q, MODEL_FEATURES))}
 FROM labeled"""
 
 CHOOSE_FEATURES_SQL = "SELECT CAST(p AS INTEGER) AS position, f AS feature FROM (SELECT unnest(range(1, 26)) AS p, unnest([" + _FEATURE_LIST + "]) AS f)"
@@ -133,7 +131,7 @@ VOTE_FIRST_SQL = f'{SPLIT_CTES}\nSELECT symbol, "interval", open_time, signal_la
 VOTE_CONFIDENCE_SQL = f"""{SPLIT_CTES}
 SELECT symbol, "interval", open_time,
        CASE signal_label WHEN 0 THEN 'neutral' WHEN 1 THEN 'pump' ELSE 'crash' END AS signal,
-       {_r6('((pred_rf = signal_label)::INT + (pred_xgb = signal_label)::INT + (pred_lgbm = signal_label)::INT) / 3.0')} AS confidence,
+       ((pred_rf = signal_label)::INT + (pred_xgb = signal_label)::INT + (pred_lgbm = signal_label)::INT) / 3.0 AS confidence,
        pred_rf AS vote_rf, pred_xgb AS vote_xgb, pred_lgbm AS vote_lgbm
 FROM voted"""
 
@@ -152,18 +150,18 @@ CONFUSION_MATRIX_SQL = f'{SPLIT_CTES}\nSELECT symbol, "interval", model, split,
 
 ACCURACY_SQL = f"""{SPLIT_CTES}
 SELECT symbol, "interval", model, split, count(*) AS "rows",
-       {_r6('(count(*) FILTER (WHERE truth = predicted)) / count(*)')} AS accuracy
+       (count(*) FILTER (WHERE truth = predicted)) / count(*) AS accuracy
 FROM long_preds GROUP BY symbol, "interval", model, split"""
 
 CLASS_REPORT_SQL = f"""{SPLIT_CTES}
-SELECT symbol, "interval", model, split, label, {_r6('"precision"')} AS "precision", {_r6('recall')} AS recall,
-       {_r6('f1')} AS f1, support
+SELECT symbol, "interval", model, split, label, "precision" AS "precision", recall AS recall,
+       f1 AS f1, support
 FROM report_f1"""
 
 AVERAGED_METRICS_SQL = f"""{SPLIT_CTES}
 SELECT symbol, "interval", model, split,
-       {_r6('avg("precision")')} AS macro_precision, {_r6('avg(recall)')} AS macro_recall, {_r6('avg(f1)')} AS f1_macro,
-       {_r6('sum("precision" * support) / sum(support)')} AS weighted_precision,
-       {_r6('sum(recall * support) / sum(support)')} AS weighted_recall,
-       {_r6('sum(f1 * support) / sum(support)')} AS weighted_f1
+       avg("precision") AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS f1_macro,
+       sum("precision" * support) / sum(support) AS weighted_precision,
+       sum(recall * support) / sum(support) AS weighted_recall,
+       sum(f1 * support) / sum(support) AS weighted_f1
 FROM report_f1 GROUP BY symbol, "interval", model, split"""

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from candela.functions.windows import series_window
 from candela.operators import indicators as ind
 from candela.operators.labels import add_labels, label_expr, label_name
-from candela.plans.present import round_computed
 from candela.schemas import (
     CANDLE_COLUMNS,
     CANDLE_KEY,
@@ -33,11 +32,6 @@ LABELED_SCHEMA = T.StructType(
 )
 
 
-# Columns copied from the candles (the shifted target is a later row's close):
-# presented exactly, not rounded.
-PASSED_THROUGH = CANDLE_COLUMNS + ("target_close_shift_6",)
-
-
 def load_candles(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Merged candles of the dataset; ``fields`` limits the value columns read (default: all)."""
     landed = read_table(spark, tables_dir, "klines")
@@ -75,7 +69,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the feature table partitioned by series and returns it as read back.
     """
     out = _persist(spark, feature_rows(load_candles(spark, tables_dir)), "feature_table", FEATURE_SCHEMA)
-    return round_computed(out, exact=PASSED_THROUGH)
+    return out
 
 
 def labeled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,12 +78,12 @@ def labeled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the labeled table partitioned by series and returns it as read back.
     """
     out = _persist(spark, labeled_rows(load_candles(spark, tables_dir)), "labeled_table", LABELED_SCHEMA)
-    return round_computed(out, exact=PASSED_THROUGH)
+    return out
 
 
 def _indicator_job(spark: SparkSession, tables_dir: str, op, cols: tuple[str, ...]) -> DataFrame:
     df = op(load_candles(spark, tables_dir, PRICE_ONLY))
-    return round_computed(df.select(*CANDLE_KEY, *cols), exact=PASSED_THROUGH)
+    return df.select(*CANDLE_KEY, *cols)
 
 
 def forward_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +176,7 @@ def latest_indicator_rows(candle_df: DataFrame) -> DataFrame:
 def latest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch indicators for the newest candle of each series."""
     df = latest_indicator_rows(load_candles(spark, tables_dir, PRICE_ONLY))
-    return round_computed(df.select(*CANDLE_KEY, "close", *INDICATOR_COLUMNS), exact=("close",))
+    return df.select(*CANDLE_KEY, "close", *INDICATOR_COLUMNS)
 
 
 def pump_crash_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,11 +187,7 @@ def pump_crash_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("label") == 1, 1)).alias("pumps"),
         F.count(F.when(F.col("label") == 2, 1)).alias("crashes"),
     )
-    return round_computed(
-        agg.withColumns(
-            {"pump_rate": F.col("pumps") / F.col("rows"), "crash_rate": F.col("crashes") / F.col("rows")}
-        )
-    )
+    return agg.withColumns({"pump_rate": F.col("pumps") / F.col("rows"), "crash_rate": F.col("crashes") / F.col("rows")})
 
 
 def label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +257,7 @@ def dialect_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("diff").alias("mean_abs_diff"),
         F.max("diff").alias("max_abs_diff"),
     )
-    return round_computed(out)
+    return out
 
 
 RETURN_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -281,7 +271,4 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str, probs=RETURN_Q
         F.count(F.lit(1)).alias("rows"),
     )
     ps = F.array(*[F.lit(float(p)) for p in probs])
-    return round_computed(
-        agg.select(*SERIES_KEY, F.inline(F.arrays_zip(ps.alias("p"), F.col("q").alias("value"))), "rows"),
-        exact=("p",),
-    )
+    return agg.select(*SERIES_KEY, F.inline(F.arrays_zip(ps.alias("p"), F.col("q").alias("value"))), "rows")

@@ -21,12 +21,6 @@ def _num(c: str) -> str:
     )
 
 
-def _r6(x: str) -> str:
-    """Round half away from zero on the shortest decimal text of the double, as Spark's ``round`` does."""
-    exact = f"TRY_CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38, 20))"
-    return f"coalesce(CAST(round({exact}, 6) AS DOUBLE), round({x}, 6)) + 0.0"
-
-
 # One typed row per candle from the landed klines, the latest fetch winning.
 MERGED_CANDLES_CTE = f"""
 landed AS (
@@ -208,7 +202,7 @@ _COMPUTED = (
     "macd_signal", "macd_hist", "bb_upper", "bb_lower", "bb_width", "target_close_shift_6", "future_return_6",
 )
 _FEATURE_SELECT = CANDLE_COLS + ", " + ", ".join(
-    f"{c} AS {c}" if c == "target_close_shift_6" else f"{_r6(c)} AS {c}" for c in _COMPUTED
+    f"{c} AS {c}" for c in _COMPUTED
 )
 
 FEATURE_TABLE_SQL = f"{LABELED_CTES}\nSELECT {_FEATURE_SELECT} FROM features"
@@ -217,7 +211,7 @@ LABELED_TABLE_SQL = f"{LABELED_CTES}\nSELECT {_FEATURE_SELECT}, label, label_bin
 
 def _series_cols(cols: dict[str, str]) -> str:
     body = ", ".join(
-        f"{expr} AS {name}" if expr == "target_close_shift_6" else f"{_r6(expr)} AS {name}"
+        f"{expr} AS {name}"
         for name, expr in cols.items()
     )
     return f'{LABELED_CTES}\nSELECT symbol, "interval", open_time, {body} FROM batch'
@@ -240,7 +234,7 @@ BOLLINGER_ABSOLUTE_SQL = _series_cols({"bb_upper": "bb_upper", "bb_lower": "bb_l
 
 LATEST_FEATURES_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", open_time, "close",
-       {", ".join(f"{_r6(c)} AS {c}" for c in _COMPUTED[:14])}
+       {", ".join(_COMPUTED[:14])}
 FROM batch
 QUALIFY row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time DESC) = 1"""
 
@@ -254,8 +248,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time DE
 PUMP_CRASH_FREQUENCY_SQL = f"""{LABELED_CTES}
 SELECT symbol, "interval", count(*) AS "rows",
        count(*) FILTER (WHERE label = 1) AS pumps, count(*) FILTER (WHERE label = 2) AS crashes,
-       {_r6('(count(*) FILTER (WHERE label = 1)) / count(*)')} AS pump_rate,
-       {_r6('(count(*) FILTER (WHERE label = 2)) / count(*)')} AS crash_rate
+       (count(*) FILTER (WHERE label = 1)) / count(*) AS pump_rate,
+       (count(*) FILTER (WHERE label = 2)) / count(*) AS crash_rate
 FROM labeled GROUP BY symbol, "interval\""""
 
 LABEL_NAMES_SQL = f"""{LABELED_CTES}
@@ -293,7 +287,7 @@ diffs AS (
   {" UNION ALL ".join(f"SELECT symbol, \"interval\", '{name}' AS indicator, abs({b} - {s}) AS diff FROM batch" for name, (b, s) in _DRIFT_PAIRS.items())}
 )
 SELECT symbol, "interval", indicator, count(diff) AS "rows",
-       {_r6('avg(diff)')} AS mean_abs_diff, {_r6('max(diff)')} AS max_abs_diff
+       avg(diff) AS mean_abs_diff, max(diff) AS max_abs_diff
 FROM diffs GROUP BY ALL"""
 
 STAGE_SINK_SQL = f"""WITH {MERGED_CANDLES_CTE.strip()}

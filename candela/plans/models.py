@@ -1,196 +1,54 @@
-"""Model jobs: train per-series bundles, evaluate, round-trip, batch and online scoring.
-
-Training is the expensive step, so a trained store is kept under the
-checkpoint folder, keyed by the dataset's identity (paths, sizes and times of
-its tables), the feature list and the parameters. Later jobs over the same
-data load the bundles instead of refitting.
-
-Store layout (``<checkpoint>/candela/models/<key>/``):
-
-* ``design/``  - labeled rows of the modelled series with their split,
-  partitioned by series (each fit reads one series by partition pruning);
-* ``bundles/symbol=../interval=../`` - models, scaler statistics, manifest;
-* ``fitted/``  - every row's predictions by the in-memory fitted models;
-* ``metrics/`` - nested metrics reports per series;
-* ``_DONE``    - written last.
-
-The modelled series are the enabled watchlist series with labeled rows.
-Fits of different series run concurrently from a small driver thread pool;
-each fit is itself a distributed MLlib job. Only models and the series list
-reach the driver.
+"""Model jobs: train a bundle per series, evaluate, round-trip, batch and online scoring.
+
+Training writes a store folder: ``design/`` holds the labeled rows with their
+split, ``bundles/`` the models, ``fitted/`` every labeled row's predictions
+and ``metrics/`` a nested report per series. Scoring jobs take such a folder,
+or train one first.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candela.operators import metrics as mx
-from candela.operators import models as ml
 from candela.operators import voting
 from candela.operators.dataset import chrono_split
+from candela.operators.models import fit_bundles, load_bundles, score_rows
 from candela.plans.evaluation import METRIC_GROUPS, evaluation_counts, metrics_report, write_metrics_reports
 from candela.plans.features import labeled_rows, latest_indicator_rows, load_candles
-from candela.plans.ingest import selected_series
-from candela.plans.present import round_computed
 from candela.plans.serving import aligned_vectors, last_candle_features, serving_rows
 from candela.schemas import CANDLE_KEY, INDICATOR_COLUMNS, LEAK_FREE_FEATURES, MODEL_FEATURES, MODEL_SLOTS, SERIES_KEY
-from candela.session import checkpoint_root, new_work_dir
-from candela.sources import fs
+from candela.session import new_work_dir
 from candela.sources import requests as rq
-from candela.sources.sinks import write_series
-from candela.sources.tables import read_table, table_path
-
-log = logging.getLogger(__name__)
+from candela.sources.tables import read_table
 
 PREDS = tuple(f"pred_{s}" for s in MODEL_SLOTS)
-FIT_THREADS = 8
 SIGNAL_INTERVAL = "4h"
 
 
-# Bumped whenever the store's layout or scoring rules change, so older stores are not reused.
-STORE_FORMAT = 2
-
-
-def _store_key(spark: SparkSession, tables_dir: str, features: Sequence[str], params: dict | None) -> str:
-    parts = [f"format-{STORE_FORMAT}", tables_dir]
-    for t in ("klines", "watchlist"):
-        parts.append(fs.content_signature(spark, table_path(tables_dir, t)))
-    parts += [",".join(features), json.dumps(params or {}, sort_keys=True), json.dumps(ml.DEFAULT_PARAMS, sort_keys=True)]
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
-
-
-def modelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labeled rows with their split, for the enabled watchlist series."""
-    sel = selected_series(read_table(spark, tables_dir, "watchlist")).select(*SERIES_KEY)
-    lab = labeled_rows(load_candles(spark, tables_dir)).join(sel, list(SERIES_KEY), "left_semi")
-    return chrono_split(lab)
-
-
 def train_store(
-    spark: SparkSession,
-    tables_dir: str,
-    features: Sequence[str] = MODEL_FEATURES,
-    params: dict | None = None,
+    spark: SparkSession, tables_dir: str, features: Sequence[str] = MODEL_FEATURES, slots: Sequence[str] = MODEL_SLOTS
 ) -> str:
-    """Fit (or reuse) bundles for every modelled series; returns the store folder."""
-    root = f"{checkpoint_root(spark)}/candela/models/{_store_key(spark, tables_dir, features, params)}"
-    if fs.exists(spark, f"{root}/_DONE"):
-        return root
-    design_path = f"{root}/design"
-    if not fs.exists(spark, f"{design_path}/_SUCCESS"):
-        rows = modelled_rows(spark, tables_dir).select(*CANDLE_KEY, "split", "label", *features)
-        write_series(rows, design_path, clustered=True)
-    design = spark.read.parquet(design_path)
-    series = [(r["symbol"], r["interval"]) for r in design.select(*SERIES_KEY).distinct().collect()]
-
-    def fit_one(key: tuple[str, str]) -> None:
-        symbol, interval = key
-        marker = f"{ml.bundle_path(f'{root}/fitted', symbol, interval)}/_FIT_DONE"
-        if fs.exists(spark, marker):
-            return
-        part = design.where((F.col("symbol") == symbol) & (F.col("interval") == interval))
-        if part.where(F.col("split") == "train").limit(1).count() == 0:
-            log.warning("no training rows for %s %s; no bundle", symbol, interval)
-            return
-        bundle = ml.fit_bundle(spark, part, symbol, interval, features, params=params)
-        ml.save_bundle(spark, bundle, ml.bundle_path(f"{root}/bundles", symbol, interval))
-        fitted = bundle.score(part).select("open_time", "split", F.col("label").cast("int"), *PREDS)
-        fitted.write.mode("overwrite").parquet(ml.bundle_path(f"{root}/fitted", symbol, interval))
-        fs.write_text(spark, marker, "done")
-        _BUNDLE_CACHE[ml.bundle_path(f"{root}/bundles", symbol, interval)] = bundle
-
-    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(series)))) as pool:
-        list(pool.map(fit_one, series))
-    fitted = read_fitted(spark, root)
-    write_metrics_reports(metrics_report(evaluation_counts(fitted, {s: f"pred_{s}" for s in MODEL_SLOTS})), f"{root}/metrics")
-    fs.write_text(spark, f"{root}/_DONE", json.dumps({"series": len(series)}))
+    """Fit ``slots`` for every series with labeled rows; returns the store folder."""
+    root = new_work_dir(spark, "models")
+    rows = chrono_split(labeled_rows(load_candles(spark, tables_dir)))
+    rows.select(*CANDLE_KEY, "split", "label", *features).write.parquet(f"{root}/design")
+    design = spark.read.parquet(f"{root}/design")
+    fit_bundles(design, features, slots).write.parquet(f"{root}/bundles")
+    fitted = score_rows(design, load_bundles(spark, f"{root}/bundles"), features, [*CANDLE_KEY, "split", "label"])
+    fitted.write.parquet(f"{root}/fitted")
     return root
 
 
-FITTED_SCHEMA = T.StructType(
-    [
-        T.StructField("open_time", T.TimestampType()),
-        T.StructField("split", T.StringType()),
-        T.StructField("label", T.IntegerType()),
-        *[T.StructField(p, T.IntegerType()) for p in PREDS],
-        T.StructField("symbol", T.StringType()),
-        T.StructField("interval", T.StringType()),
-    ]
-)
-
-
 def read_fitted(spark: SparkSession, root: str) -> DataFrame:
-    if not fs.exists(spark, f"{root}/fitted"):
-        return spark.createDataFrame([], FITTED_SCHEMA).select(*CANDLE_KEY, "split", "label", *PREDS)
-    return spark.read.schema(FITTED_SCHEMA).parquet(f"{root}/fitted").select(*CANDLE_KEY, "split", "label", *PREDS)
-
-
-def bundle_series(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Series with a saved bundle, from the store's fitted predictions."""
-    fitted = read_fitted(spark, root)
-    return sorted((r[0], r[1]) for r in fitted.select(*SERIES_KEY).distinct().collect())
-
-
-# Bundles loaded (or fitted) by this process, by folder: a job or stream loads each once.
-_BUNDLE_CACHE: dict[str, ml.Bundle] = {}
-
-
-def load_bundles(
-    spark: SparkSession, root: str, series: Sequence[tuple[str, str]], cached: bool = True
-) -> dict[tuple[str, str], ml.Bundle]:
-    """Load each series' bundle once (in parallel); ``cached=False`` always reads the saved files."""
-
-    def load(key: tuple[str, str]) -> ml.Bundle:
-        path = ml.bundle_path(f"{root}/bundles", *key)
-        if cached and path in _BUNDLE_CACHE:
-            return _BUNDLE_CACHE[path]
-        bundle = ml.load_bundle(spark, path)
-        if cached:
-            _BUNDLE_CACHE[path] = bundle
-        return bundle
-
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        loaded = list(pool.map(load, series))
-    return dict(zip(series, loaded))
-
-
-# Series scored per plan: each chunk's plan is a union over at most this many
-# series, so plans stay bounded however many series have bundles.
-SCORE_CHUNK = 32
-
-
-def chunks(bundles: dict[tuple, ml.Bundle], size: int = SCORE_CHUNK):
-    items = list(bundles.items())
-    for i in range(0, len(items), size):
-        yield i // size, dict(items[i : i + size])
-
-
-def score_by_series(rows: DataFrame, bundles: dict[tuple, ml.Bundle], key_cols=SERIES_KEY) -> DataFrame | None:
-    """Score each series' rows with its own bundle; union of the per-series results."""
-    parts = []
-    for key, bundle in bundles.items():
-        cond = F.lit(True)
-        for c, v in zip(key_cols, key):
-            cond = cond & (F.col(c) == v)
-        parts.append(bundle.score(rows.where(cond)))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return spark.read.parquet(f"{root}/fitted").withColumn("label", F.col("label").cast("int"))
 
 
 def _held_out(spark: SparkSession, tables_dir: str, slot: str) -> DataFrame:
-    fitted = read_fitted(spark, train_store(spark, tables_dir))
+    fitted = read_fitted(spark, train_store(spark, tables_dir, slots=(slot,)))
     return fitted.where(F.col("split").isin("validation", "test")).select(
         *CANDLE_KEY, "split", F.col(f"pred_{slot}").alias("prediction")
     )
@@ -211,20 +69,16 @@ def train_boosted_lgbm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _held_out(spark, tables_dir, "lgbm")
 
 
-def _slot_metrics(fitted: DataFrame) -> DataFrame:
-    counts = evaluation_counts(fitted, {s: f"pred_{s}" for s in MODEL_SLOTS})
-    acc = mx.accuracy(counts, METRIC_GROUPS)
-    f1 = mx.averaged(mx.class_report(counts, METRIC_GROUPS), METRIC_GROUPS).select(*METRIC_GROUPS, "f1_macro")
-    return acc.join(f1, list(METRIC_GROUPS)).select(*METRIC_GROUPS, "rows", "accuracy", "f1_macro")
-
-
 def train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: fit the three ensembles, report validation and test accuracy and macro F1.
 
-    Saves a bundle per series and a nested metrics report per series in the store.
+    Saves a bundle and a nested metrics report per series in the store.
     """
     root = train_store(spark, tables_dir)
-    return round_computed(_slot_metrics(read_fitted(spark, root)))
+    counts = evaluation_counts(read_fitted(spark, root), {s: f"pred_{s}" for s in MODEL_SLOTS})
+    write_metrics_reports(metrics_report(counts), f"{root}/metrics")
+    f1 = mx.averaged(mx.class_report(counts, METRIC_GROUPS), METRIC_GROUPS).select(*METRIC_GROUPS, "f1_macro")
+    return mx.accuracy(counts, METRIC_GROUPS).join(f1, list(METRIC_GROUPS)).select(*METRIC_GROUPS, "rows", "accuracy", "f1_macro")
 
 
 def leak_free_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,112 +90,59 @@ def leak_free_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.when(F.col("truth") == F.col("predicted"), 1.0).otherwise(0.0)).alias("accuracy"),
         F.avg(F.when(F.col("truth") == 0, 1.0).otherwise(0.0)).alias("baseline"),
     )
-    return round_computed(out.withColumn("lift", F.col("accuracy") - F.col("baseline")))
+    return out.withColumn("lift", F.col("accuracy") - F.col("baseline"))
 
 
 def bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reload every saved bundle and check it scores each labeled row exactly as the fitted models did."""
+    """Reload every saved bundle and check that it scores each labeled row as when it was fitted."""
     root = train_store(spark, tables_dir)
-    series = bundle_series(spark, root)
-    bundles = load_bundles(spark, root, series, cached=False)
-    design = spark.read.parquet(f"{root}/design")
-    fitted = read_fitted(spark, root).select(*CANDLE_KEY, *[F.col(p).alias(f"fit_{p}") for p in PREDS])
-    same = F.lit(True)
-    for p in PREDS:
-        same = same & F.col(p).eqNullSafe(F.col(f"fit_{p}"))
-    rows = {}
-    for _, chunk in chunks(bundles):
-        rescored = score_by_series(design, chunk)
-        keys = spark.createDataFrame(list(chunk), "symbol string, interval string")
-        cmp = (
-            rescored.join(fitted.join(keys, list(SERIES_KEY), "left_semi"), list(CANDLE_KEY), "full_outer")
-            .groupBy(*SERIES_KEY)
-            .agg(F.bool_and(F.coalesce(same, F.lit(False))).alias("same_predictions"))
-        )
-        rows.update({(r[0], r[1]): r[2] for r in cmp.collect()})
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("interval", T.StringType()),
-            T.StructField("models", T.ArrayType(T.StringType())),
-            T.StructField("feature_count", T.IntegerType()),
-            T.StructField("same_predictions", T.BooleanType()),
-        ]
+    bundles = load_bundles(spark, f"{root}/bundles")
+    again = score_rows(spark.read.parquet(f"{root}/design"), bundles, MODEL_FEATURES, CANDLE_KEY)
+    before = read_fitted(spark, root).select(*CANDLE_KEY, F.struct(*PREDS).alias("fitted"))
+    same = again.join(before, list(CANDLE_KEY), "full_outer").groupBy(*SERIES_KEY).agg(
+        F.bool_and(F.coalesce(F.struct(*PREDS).eqNullSafe(F.col("fitted")), F.lit(False))).alias("same_predictions")
     )
-    data = [
-        (s, i, [m for m in MODEL_SLOTS if m in b.models], len(b.features), bool(rows.get((s, i), False)))
-        for (s, i), b in bundles.items()
-    ]
-    return spark.createDataFrame(data, schema)
+    slots = F.filter(F.array(*map(F.lit, MODEL_SLOTS)), lambda s: F.array_contains("saved", s))
+    held = bundles.groupBy(*SERIES_KEY).agg(F.collect_set("slot").alias("saved"), F.first(F.size("features")).alias("feature_count"))
+    return held.join(same, list(SERIES_KEY)).select(*SERIES_KEY, slots.alias("models"), "feature_count", "same_predictions")
 
 
-def _voted(df: DataFrame) -> DataFrame:
-    return df.withColumn("pred_majority", voting.vote_lowest(PREDS))
+def score_to_table(spark: SparkSession, rows: DataFrame, bundles: DataFrame, path: str) -> DataFrame:
+    """Score and vote ``rows`` and write the predictions by series."""
+    scored = score_rows(rows, bundles, MODEL_FEATURES, CANDLE_KEY).withColumn("pred_majority", voting.vote_lowest(PREDS))
+    scored.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-PREDICTION_SCHEMA = T.StructType(
-    [
-        T.StructField("open_time", T.TimestampType()),
-        *[T.StructField(p, T.IntegerType()) for p in (*PREDS, "pred_majority")],
-        T.StructField("symbol", T.StringType()),
-        T.StructField("interval", T.StringType()),
-    ]
-)
-
-
-def _score_to_table(spark: SparkSession, rows: DataFrame, bundles: dict, path: str) -> DataFrame:
-    """Score and vote series by series in bounded chunks, writing each chunk's series to ``path``."""
-    for _, chunk in chunks(bundles):
-        scored = score_by_series(rows, chunk)
-        write_series(_voted(scored).select(*CANDLE_KEY, *PREDS, "pred_majority"), path)
-    if not bundles:
-        return spark.createDataFrame([], PREDICTION_SCHEMA).select(*CANDLE_KEY, *PREDS, "pred_majority")
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(path).select(*CANDLE_KEY, *PREDS, "pred_majority")
-
-
-def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Score every labeled row of each series with a bundle and take the batch majority vote.
 
-    Writes predictions per series and per-series signal counts; series without
-    a bundle are written to a report table and give no rows.
+    Uses the bundles of ``store``, or trains them. Writes the predictions and
+    the signal counts per series; series without a bundle are written to a
+    report table and give no rows.
     """
-    root = train_store(spark, tables_dir)
-    series = bundle_series(spark, root)
-    bundles = load_bundles(spark, root, series)
-    rows = labeled_rows(load_candles(spark, tables_dir)).select(*CANDLE_KEY, *MODEL_FEATURES)
+    store = store or train_store(spark, tables_dir)
+    bundles = load_bundles(spark, f"{store}/bundles")
     out_dir = new_work_dir(spark, "batch_score")
-    have = spark.createDataFrame(series, "symbol string, interval string")
-    rows.select(*SERIES_KEY).distinct().join(have, list(SERIES_KEY), "left_anti").write.mode("overwrite").parquet(
-        f"{out_dir}/series_without_bundle"
-    )
-    write_series(rows.join(have, list(SERIES_KEY), "left_semi"), f"{out_dir}/input")
-    stored = _score_to_table(spark, spark.read.parquet(f"{out_dir}/input"), bundles, f"{out_dir}/predictions")
-    counts = stored.groupBy(*SERIES_KEY, "pred_majority").agg(F.count(F.lit(1)).alias("rows"))
-    counts.withColumn("signal", voting.signal_name(F.col("pred_majority"))).write.mode("overwrite").parquet(
-        f"{out_dir}/signal_counts"
-    )
-    return stored.select(*CANDLE_KEY, *PREDS, "pred_majority")
+    labeled_rows(load_candles(spark, tables_dir)).select(*CANDLE_KEY, *MODEL_FEATURES).write.parquet(f"{out_dir}/input")
+    rows = spark.read.parquet(f"{out_dir}/input")
+    rows.select(*SERIES_KEY).distinct().join(bundles, list(SERIES_KEY), "left_anti").write.parquet(f"{out_dir}/series_without_bundle")
+    stored = score_to_table(spark, rows, bundles, f"{out_dir}/predictions")
+    counts = stored.groupBy(*SERIES_KEY, "pred_majority").agg(F.count("*").alias("rows"))
+    counts.withColumn("signal", voting.signal_name(F.col("pred_majority"))).write.parquet(f"{out_dir}/signal_counts")
+    return stored
 
 
-def live_batch_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_batch_signals(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Score the newest candle of each series with a bundle, using batch indicators.
 
     The forward return is unknown for the newest candle and enters the model
     as 0. Series whose newest candle lacks an indicator give no row.
     """
-    root = train_store(spark, tables_dir)
-    bundles = load_bundles(spark, root, bundle_series(spark, root))
+    store = store or train_store(spark, tables_dir)
     newest = latest_indicator_rows(load_candles(spark, tables_dir)).withColumn("future_return_6", F.lit(0.0))
-    complete = F.lit(True)
-    for c in INDICATOR_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    path = new_work_dir(spark, "live_signals")
-    write_series(newest.where(complete).select(*CANDLE_KEY, *ml_inputs()), f"{path}/input")
-    return _score_to_table(spark, spark.read.parquet(f"{path}/input"), bundles, f"{path}/signals")
-
-
-def ml_inputs() -> tuple[str, ...]:
-    return MODEL_FEATURES
+    complete = newest.dropna(how="any", subset=list(INDICATOR_COLUMNS))
+    return score_to_table(spark, complete, load_bundles(spark, f"{store}/bundles"), new_work_dir(spark, "live_signals"))
 
 
 SIGNAL_SCHEMA = (
@@ -350,54 +151,36 @@ SIGNAL_SCHEMA = (
 )
 
 
-def answer_requests(spark: SparkSession, reqs: DataFrame, root: str) -> DataFrame:
+def answer_requests(spark: SparkSession, reqs: DataFrame, store: str) -> DataFrame:
     """Online answers for distinct requests: signal, confidence and votes, or an error.
 
     Features are the serving dialect over each request's own candles (with
     the short-history fallback); the last candle is scored by the coin's
     4h bundle and votes break ties by the earliest model.
     """
-    series = [k for k in bundle_series(spark, root) if k[1] == SIGNAL_INTERVAL]
-    bundles = {(s,): b for (s, _), b in load_bundles(spark, root, series).items()}
-    coins = spark.createDataFrame([(s,) for (s,) in bundles], "__coin string")
-    checked = reqs.join(coins, F.col("req.coin") == F.col("__coin"), "left")
-    error = rq.rejection_reason(F.col("__coin").isNotNull())
-    checked = checked.withColumn("error", F.when(error != "ok", error))
-    errors = checked.where(F.col("error").isNotNull()).select(
+    bundles = load_bundles(spark, f"{store}/bundles").where(F.col("interval") == SIGNAL_INTERVAL)
+    coins = bundles.select(F.col("symbol").alias("known_coin")).distinct()
+    checked = reqs.join(coins, F.col("req.coin") == F.col("known_coin"), "left")
+    reason = rq.rejection_reason(F.col("known_coin").isNotNull())
+    checked = checked.withColumn("error", F.when(reason != "ok", reason)).drop("known_coin")
+    last = last_candle_features(serving_rows(checked.where(F.col("error").isNull()).drop("error")))
+    path = new_work_dir(spark, "signal_vectors")
+    last.write.parquet(path)
+    last = spark.read.parquet(path)
+    vectors = aligned_vectors(last).join(last.select("request_id", "coin", "fallback"), "request_id")
+    rows = vectors.withColumn("symbol", F.col("coin")).withColumn("interval", F.lit(SIGNAL_INTERVAL))
+    scored = score_rows(rows, bundles, MODEL_FEATURES, ["request_id", "fallback"]).withColumn("winner", voting.vote_first(PREDS))
+    answers = scored.select(
         "request_id",
-        F.lit(None).cast("string").alias("signal"),
-        F.lit(None).cast("double").alias("confidence"),
-        *[F.lit(None).cast("int").alias(f"vote_{s}") for s in MODEL_SLOTS],
-        F.lit(None).cast("boolean").alias("fallback"),
-        "error",
+        voting.signal_name(F.col("winner")).alias("signal"),
+        voting.confidence(F.col("winner"), PREDS).alias("confidence"),
+        *[F.col(f"pred_{s}").alias(f"vote_{s}") for s in MODEL_SLOTS],
+        "fallback",
     )
-    valid = checked.where(F.col("error").isNull()).drop("error", "__coin")
-    last = last_candle_features(serving_rows(valid))
-    vectors = aligned_vectors(last).join(last.select("request_id", "coin", "fallback"), "request_id")
-    path = new_work_dir(spark, "signal_vectors")
-    vectors.write.mode("overwrite").partitionBy("coin").parquet(path)
-    vectors = spark.read.schema(vectors.schema).parquet(path)
-    label = voting.vote_first(PREDS)
-    answered = f"{path}.answers"
-    for i, chunk in chunks(bundles):
-        scored = score_by_series(vectors, chunk, key_cols=("coin",))
-        answers = scored.withColumn("__label", label).select(
-            "request_id",
-            voting.signal_name(F.col("__label")).alias("signal"),
-            voting.confidence(F.col("__label"), PREDS).alias("confidence"),
-            *[F.col(f"pred_{s}").alias(f"vote_{s}") for s in MODEL_SLOTS],
-            "fallback",
-            F.lit(None).cast("string").alias("error"),
-        )
-        answers.write.mode("overwrite").parquet(f"{answered}/chunk={i}")
-    if not bundles:
-        return errors
-    stored = spark.read.schema(errors.schema).parquet(answered).select(*errors.columns)
-    return round_computed(stored.unionByName(errors))
-
-
-def latest_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer each distinct signal request from its own candle list with the saved 4h bundles."""
-    root = train_store(spark, tables_dir)
+    return checked.select("request_id", "error").join(answers, "request_id", "left").select(*answers.columns, "error")
+
+
+def latest_signal(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Answer each distinct signal request from its own candle list with the 4h bundles of ``store``, or newly trained ones."""
     reqs = rq.distinct_requests(read_table(spark, tables_dir, "predict_requests"))
-    return answer_requests(spark, reqs, root)
+    return answer_requests(spark, reqs, store or train_store(spark, tables_dir))

@@ -29,7 +29,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.tz_localize(None) if v.tzinfo else v
     try:
@@ -47,8 +47,8 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     return out
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame, key: list[str], tol: float = 1e-6) -> None:
-    """Same columns, same keys, values equal within ``tol`` (absolute, after rounding)."""
+def assert_same(spark_df, duck_df: pd.DataFrame, key: list[str], tol: float = 1e-9) -> None:
+    """Same columns, same keys, doubles equal within ``tol``, relative to their size."""
     sp = spark_df.toPandas()
     assert list(sp.columns) == list(duck_df.columns), (list(sp.columns), list(duck_df.columns))
     sp = sp.sort_values(key).reset_index(drop=True)
@@ -60,7 +60,7 @@ def assert_same(spark_df, duck_df: pd.DataFrame, key: list[str], tol: float = 1e
             if x is None or y is None:
                 ok = x is None and y is None
             elif isinstance(x, float) or isinstance(y, float):
-                ok = abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y)))
+                ok = abs(float(x) - float(y)) <= tol * max(abs(float(x)), abs(float(y))) + 1e-15
             else:
                 ok = x == y
             if not ok:

@@ -1,73 +1,100 @@
-"""Model mechanics on a small separable dataset: learning, bundle round trip, missing classes.
-
-Small tree counts keep the test fast; the library defaults stay those of the
-production models.
-"""
+"""Grouped model fitting: learning, repeatable fits, stored bundles, missing classes, every series."""
 
 import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from candela.functions.trees import Growth, fit_boosted, fit_forest
 from candela.operators import models as ml
-from candela.sources import fs
+from candela.plans import models as jobs
+from candela.plans.features import labeled_rows, load_candles
 
-SMALL = {"rf": {"numTrees": 10, "maxDepth": 5}, "xgb": {"maxIter": 3, "maxDepth": 3}, "lgbm": {"maxIter": 3, "maxDepth": 3}}
+FEATURES = ["a", "b"]
 
 
-def _rows(spark, labels_in_train=(0, 1, 2)):
+def _rows(spark, trained_labels=(0, 1, 2)):
+    """Two made-up series whose label follows from the first feature."""
     rng = np.random.default_rng(0)
     rows = []
-    for i in range(300):
-        a, b = float(rng.normal()), float(rng.normal())
-        label = 1 if a > 0.7 else (2 if a < -0.7 else 0)
-        split = "train" if i < 200 else "test"
-        if split == "train" and label not in labels_in_train:
-            continue
-        rows.append(("S", "4h", i, a, b, label, split))
+    for symbol in ("AAA", "BBB"):
+        for i in range(300):
+            a, b = float(rng.normal()), float(rng.normal())
+            label = 1 if a > 0.7 else (2 if a < -0.7 else 0)
+            split = "train" if i < 200 else "test"
+            if split == "test" or label in trained_labels:
+                rows.append((symbol, "4h", i, a, b, label, split))
     return spark.createDataFrame(rows, "symbol string, interval string, open_time long, a double, b double, label int, split string")
 
 
 @pytest.fixture(scope="module")
-def fitted(spark):
-    df = _rows(spark)
-    return df, ml.fit_bundle(spark, df, "S", "4h", ["a", "b"], params=SMALL)
-
-
-def test_learns_separable_label(fitted):
-    df, bundle = fitted
-    test = bundle.score(df.where("split = 'test'")).collect()
-    for slot in ("rf", "xgb", "lgbm"):
-        acc = np.mean([r[f"pred_{slot}"] == r.label for r in test])
-        assert acc > 0.9, (slot, acc)
-
-
-def test_bundle_round_trip(spark, fitted):
-    df, bundle = fitted
-    path = tempfile.mkdtemp(prefix="bundle-", dir="/tmp") + "/S"
-    ml.save_bundle(spark, bundle, path)
-    loaded = ml.load_bundle(spark, path)
-    assert list(loaded.models) == ["rf", "xgb", "lgbm"] and loaded.features == ["a", "b"]
-    cols = ["open_time", "pred_rf", "pred_xgb", "pred_lgbm"]
-    a = bundle.score(df).select(*cols)
-    b = loaded.score(df).select(*cols)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_missing_parts_are_errors(spark, fitted):
-    _, bundle = fitted
-    path = tempfile.mkdtemp(prefix="bundle-", dir="/tmp") + "/S"
-    with pytest.raises(FileNotFoundError):
-        ml.load_bundle(spark, path)
-    fs.write_text(spark, f"{path}/manifest.json", '{"symbol": "S", "interval": "4h", "features": ["a"], "classes": [0]}')
-    fs.write_text(spark, f"{path}/scaler.json", '{"features": ["a"], "mean": [0.0], "scale": [1.0]}')
-    with pytest.raises(ValueError):
-        ml.load_bundle(spark, path)
+def stored(spark):
+    rows = _rows(spark)
+    path = tempfile.mkdtemp(prefix="bundles-", dir="/tmp") + "/bundles"
+    ml.fit_bundles(rows, FEATURES).write.parquet(path)
+    return rows, path
+
+
+def test_learns_separable_label(spark, stored):
+    rows, path = stored
+    found = ml.score_rows(rows, ml.load_bundles(spark, path), FEATURES, ["symbol", "split", "label"]).where("split = 'test'")
+    shares = found.groupBy("symbol").agg(*[F.avg((F.col(f"pred_{s}") == F.col("label")).cast("int")).alias(s) for s in ("rf", "xgb", "lgbm")])
+    assert all(min(r.rf, r.xgb, r.lgbm) > 0.93 for r in shares.collect())
+
+
+def test_refit_gives_the_same_trees(spark, stored):
+    rows, path = stored
+    again = ml.fit_bundles(rows.repartition(3), FEATURES)
+    columns = ["symbol", "slot", "node_feature", "threshold", "value"]
+    assert again.select(*columns).exceptAll(ml.load_bundles(spark, path).select(*columns)).count() == 0
+
+
+def test_incomplete_bundle_is_an_error(spark, stored):
+    _, path = stored
+    for part in ("mean", "features", "roots"):
+        broken = tempfile.mkdtemp(prefix="bundles-", dir="/tmp") + "/bundles"
+        whole = spark.read.parquet(path)
+        whole.withColumn(part, F.lit(None).cast(whole.schema[part].dataType)).write.parquet(broken)
+        with pytest.raises(ValueError):
+            ml.load_bundles(spark, broken)
 
 
 def test_class_missing_from_train_is_never_predicted(spark):
-    df = _rows(spark, labels_in_train=(0, 1))
-    bundle = ml.fit_bundle(spark, df, "S", "4h", ["a", "b"], params=SMALL)
-    assert bundle.classes == [0, 1]
-    preds = bundle.score(df).collect()
-    assert all(r.pred_xgb in (0, 1) and r.pred_lgbm in (0, 1) and r.pred_rf in (0, 1) for r in preds)
+    rows = _rows(spark, trained_labels=(0, 1))
+    found = ml.score_rows(rows, ml.fit_bundles(rows, FEATURES).persist(), FEATURES, ["label"]).toPandas()
+    assert set(found[["pred_rf", "pred_xgb", "pred_lgbm"]].to_numpy().ravel()) == {0, 1}
+
+
+def test_absent_slot_is_null(spark):
+    rows = _rows(spark)
+    found = ml.score_rows(rows, ml.fit_bundles(rows, FEATURES, slots=("lgbm",)), FEATURES, ["label"]).first()
+    assert found.pred_rf is None and found.pred_lgbm is not None
+
+
+def test_leaf_limits_hold():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(500, 3)), rng.integers(0, 3, 500)
+    model = fit_boosted(x, y, Growth(max_leaves=31, min_rows=20), rate=0.1, rounds=2)
+    leaves = [int((model.left[a:b] == np.arange(a, b)).sum()) for a, b in zip(model.roots, [*model.roots[1:], len(model.left)])]
+    assert len(leaves) == 6 and 1 < max(leaves) <= 31
+    forest = fit_forest(x, y, np.ones(500), trees=20)
+    assert (forest.predict(x) == y).mean() > 0.95
+
+
+def test_every_labeled_series_is_trained(spark, tables):
+    folder = f"{tables}/sf0.001"
+    report = jobs.train_evaluate(spark, folder).toPandas()
+    sizes = labeled_rows(load_candles(spark, folder)).groupBy("symbol", "interval").count().toPandas()
+    held_out = sizes[sizes["count"] * 0.1 >= 1]
+    assert len(report[report.split == "validation"]) == 3 * len(held_out) > 0
+    assert report.accuracy.between(0, 1).all() and report.f1_macro.between(0, 1).all()
+
+
+def test_stored_bundles_score_alike_and_vote(spark, tables):
+    folder = f"{tables}/sf0.001"
+    assert all(r.same_predictions and r.models == ["rf", "xgb", "lgbm"] for r in jobs.bundle_roundtrip(spark, folder).collect())
+    store = jobs.train_store(spark, folder)
+    for r in jobs.batch_score(spark, folder, store).collect():
+        votes = [r.pred_rf, r.pred_xgb, r.pred_lgbm]
+        assert r.pred_majority == min(votes, key=lambda v: (-votes.count(v), v))
