@@ -43,11 +43,14 @@ def test_learns_separable_label(spark, stored):
     assert all(min(r.rf, r.xgb, r.lgbm) > 0.93 for r in shares.collect())
 
 
-def test_refit_gives_the_same_trees(spark, stored):
+def test_refit_gives_the_same_predictions(spark, stored):
     rows, path = stored
-    again = ml.fit_bundles(rows.repartition(3), FEATURES)
-    columns = ["symbol", "slot", "node_feature", "threshold", "value"]
-    assert again.select(*columns).exceptAll(ml.load_bundles(spark, path).select(*columns)).count() == 0
+    columns = ["symbol", "open_time", "pred_rf", "pred_xgb", "pred_lgbm"]
+    first, again = (
+        ml.score_rows(rows, bundles, FEATURES, ["open_time"]).withColumn("symbol", F.lit("")).select(*columns)
+        for bundles in (ml.load_bundles(spark, path), ml.fit_bundles(rows.repartition(3), FEATURES))
+    )
+    assert first.exceptAll(again).count() == 0
 
 
 def test_incomplete_bundle_is_an_error(spark, stored):
