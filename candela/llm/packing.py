@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,34 +28,69 @@ from candela.sources.tables import read_table
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+#: Letters before this one are lower-cased and composed alike everywhere.
+LATIN_END = "\u0250"
 #: Pieces that share a length are ranked in this many groups, or more for large inputs.
 RANK_GROUPS = 64
 ROWS_PER_GROUP = 100_000
 
 
+class _ByteLetters(dict):
+    """Translation of letters into the signs that a byte-level vocabulary writes for their bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.pre_tokenizer = tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = signs = self.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+        return signs
+
+
+class _WordIds(dict):
+    """Ids of space-separated words, as little-endian unsigned 32-bit numbers.
+
+    A word of plain Latin letters is one unit of the vocabulary's merges, so it
+    skips the tokenizer's normalising and splitting; a full stop or comma after
+    it is a token of its own. All other words go through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _ByteLetters(tokenizer)
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and max(word) < LATIN_END:
+            low = word.lower()
+            if low != word:
+                ids = self[low] if low.isalpha() else self._whole(word)
+            else:
+                signs = word if word.isascii() else word.translate(self.letters)
+                ids = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+        elif word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self._whole(word[-1])
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+
 class WordTokens:
-    """Token ids of whole texts, put together from a bounded cache of space-separated words.
+    """Token ids of whole texts, put together from a bounded cache of words.
 
     The tokenizer drops white space and never joins text across it, so the ids
     of a text are those of its words in a row.
     """
 
     def __init__(self, tokenizer_path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.cache: dict[str, bytes] = {}
+        self.words = _WordIds(Tokenizer.from_file(tokenizer_path))
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.cache[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.cache.__getitem__, words))
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
