@@ -10,6 +10,7 @@ accidental likeness is not.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,44 +30,51 @@ UNITS = frozenset(
     "month months year years dollar dollars cent cents euro euros percent degree degrees mph kph watt watts volt volts".split()
 )
 FILTER_BITS = 24
-CACHED_TOKENS = 500_000
+CACHED_WORDS = 500_000
 
 
 def _code(token: str) -> int:
-    """A token's 64-bit hash with its kind in the two lowest bits."""
-    if token in ".!?\n":
-        return STOP
-    if token[0].isdecimal():
+    """A token's 64-bit hash, as a signed number, with its kind in the two lowest bits."""
+    low = token.lower()
+    if token[0].isalpha():
+        kind = CAPITAL if token[0] != low[0] and len(token) > 1 and token[1:] == low[1:] else PLAIN
+    elif token[0].isdecimal():
         kind = NUMBER
     else:
-        kind = CAPITAL if len(token) > 1 and token[0].isupper() and token[1:].islower() else PLAIN
-    return (xxhash.xxh64_intdigest(token.lower()) & ~3) | kind
+        return STOP
+    code = (xxhash.xxh64_intdigest(low) & ~3) | kind
+    return code - (1 << 64) if code >> 63 else code
 
 
 class _Codes(dict):
-    def __missing__(self, token: str) -> int:
-        self[token] = code = _code(token)
-        return code
+    """Codes of the tokens in each space-separated word; no token holds a space."""
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = codes = array("q", map(_code, TOKEN.findall(word))).tobytes()
+        return codes
 
 
-UNIT_CODES = np.array([_code(u) for u in sorted(UNITS)], dtype=np.uint64)
+UNIT_CODES = np.array([_code(u) for u in sorted(UNITS)], dtype=np.int64).view(np.uint64)
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<name>", "<unit>"))
 
 
-def template_tokens(text: str | None, codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Template token hashes of a text, and the value behind each placeholder (0 for plain tokens).
 
     A name is a capitalised word inside a sentence.
     """
-    own = np.array(list(map(codes.__getitem__, TOKEN.findall(text or ""))), dtype=np.uint64)
+    words = (text or "").replace("\n", " \n ").split(" ")
+    own = np.frombuffer(b"".join(map(codes.__getitem__, words)), dtype=np.uint64)
     kind = own & np.uint64(3)
-    before = np.concatenate([np.array([STOP], dtype=np.uint64), kind[:-1]]) if len(own) else kind
-    value = own & ~np.uint64(3)
-    number, name = kind == NUMBER, (kind == CAPITAL) & (before != STOP)
-    unit = (before == NUMBER) & np.isin(own, UNIT_CODES)
-    template = np.select([number, unit, name], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], value)
+    before = np.concatenate([[np.uint64(STOP)], kind[:-1]]) if len(own) else kind
+    slots = np.where((kind == CAPITAL) & (before != STOP), NAME_SLOT, np.uint64(0))
+    number = kind == NUMBER
+    if number.any():
+        slots[number] = NUMBER_SLOT
+        slots[(before == NUMBER) & np.isin(own, UNIT_CODES)] = UNIT_SLOT
     kept = kind != STOP
-    return template[kept], np.where(number | unit | name, value, np.uint64(0))[kept]
+    own, slots = own[kept] & ~np.uint64(3), slots[kept]
+    return np.where(slots > 0, slots, own), np.where(slots > 0, own, np.uint64(0))
 
 
 def window_hashes(template: np.ndarray, values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +126,10 @@ def template_windows(texts: DataFrame, width: int, present: np.ndarray | None =
                 starts += at.tolist()
                 hashes += found.view(np.int64).tolist()
                 slots += [values[s : s + width].view(np.int64) for s in at]
-            if len(codes) > CACHED_TOKENS:
+            if len(codes) > CACHED_WORDS:
                 codes.clear()
-            yield pd.DataFrame({"id": ids, "window": hashes, "start": starts, "values": slots})
+            if ids:
+                yield pd.DataFrame({"id": ids, "window": hashes, "start": starts, "values": slots})
 
     return texts.mapInPandas(windows, "id long, window long, start int, values array<long>")
 
