@@ -3,9 +3,9 @@
 Candles for many ``(symbol, interval)`` series live in one long DataFrame. The
 library turns landed exchange data into typed candles, computes technical
 indicators with window functions, labels large forward moves, prepares
-chronological train/validation/test splits, trains per-series tree ensembles
-with tree ensembles, votes their predictions into signals and evaluates them, in batch
-and on streams.
+chronological train/validation/test splits, trains per-series tree ensembles,
+votes their predictions into signals and evaluates them, in batch and on
+streams.
 
 Subpackages:
 
