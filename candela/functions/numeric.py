@@ -1,4 +1,4 @@
-"""Strict text-to-number parsing and null-safe arithmetic.
+"""Strict text-to-number parsing.
 
 Exchange payloads carry prices as decimal text. Anything that is not a plain
 decimal (``NaN``, ``1e5``, ``n/a``, ``1.2.3``, empty text) must become SQL
@@ -31,14 +31,3 @@ def parse_integer(text: Column | str) -> Column:
     """Integer text to bigint; anything else, or an out-of-range value, to null."""
     t = _as_column(text).cast("string")
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-
-
-def finite_or_null(x: Column | str) -> Column:
-    """Replace NaN and infinities by null."""
-    c = _as_column(x)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or either side is null."""
-    return F.try_divide(num, den)

@@ -16,7 +16,6 @@ from candela.session import new_work_dir
 from candela.sources import payloads as pl
 from candela.sources import requests as rq
 from candela.sources import stage_files as sf
-from candela.sources.klines import merge_landed
 from candela.sources.sinks import read_series, write_series
 from candela.sources.tables import read_table
 
@@ -138,7 +137,3 @@ def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.coalesce(size, F.lit(0)).between(1, rq.MIN_FULL_HISTORY - 1)).alias("short_history"),
         "deliveries",
     )
-
-
-def merged_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_landed(read_table(spark, tables_dir, "klines"))

@@ -61,8 +61,9 @@ PAYLOAD_ERROR_SUMMARY_SQL = """
 WITH o AS (
   SELECT http_status,
          CASE WHEN http_status <> 200 THEN 'error'
-              WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END THEN 'ok'
-              ELSE 'truncated' END AS outcome,
+              WHEN NOT json_valid(body) THEN 'truncated'
+              WHEN json_type(body) = 'ARRAY' THEN 'ok'
+              ELSE 'error' END AS outcome,
          body
   FROM kline_payloads
 )

@@ -133,7 +133,7 @@ INTERVAL_MILLIS = {
 REQUEST_CANDLE_SCHEMA = T.StructType([T.StructField(name, T.DoubleType()) for name in PRICE_FIELDS])
 REQUEST_BODY_SCHEMA = T.StructType(
     [
-        T.StructField("coin", T.StringType()),
+        T.StructField("coin", T.VariantType()),
         T.StructField("candles", T.ArrayType(REQUEST_CANDLE_SCHEMA)),
     ]
 )

@@ -64,13 +64,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     Only the path is made up here; the folder appears with Spark's first write
     to it, on whatever storage the checkpoint root names.
     """
-    path = f"{checkpoint_root(spark)}/candela/{name}/{uuid.uuid4().hex}"
+    return new_dir_in(f"{checkpoint_root(spark)}/candela/{name}")
+
+
+def new_dir_in(parent: str) -> str:
+    """A path with a unique name under ``parent``, which this process may later remove."""
+    path = f"{parent}/{uuid.uuid4().hex}"
     _made_here.add(path)
     return path
 
 
 def remove_work_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder from :func:`new_work_dir`, or one inside it, once its data is not needed.
+    """Delete a folder from :func:`new_work_dir` or :func:`new_dir_in`, or one inside it, once its data is not needed.
 
     Paths that this process did not make are refused.
     """

@@ -1,4 +1,4 @@
-"""Small-file helpers over the Hadoop FileSystem API, so bundles and markers
+"""Small-file helpers over the Hadoop FileSystem API, so that markers
 work on any storage the session can reach (local, HDFS, object stores)."""
 
 from __future__ import annotations
@@ -26,22 +26,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly inside ``path``; none if it does not exist."""
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        raise FileNotFoundError(path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-def content_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file or folder, to recognise unchanged inputs."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return "missing"
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()}-{fs.getFileStatus(p).getModificationTime()}"
+    return [str(f.getPath()) for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []

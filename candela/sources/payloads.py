@@ -74,11 +74,11 @@ def latest_payload_candles(candles: DataFrame) -> DataFrame:
 
 
 def outcome() -> Column:
-    """'ok' (200 and a JSON array), 'truncated' (200, not parsable as an array) or 'error'."""
+    """'ok' (200 and a JSON array), 'truncated' (200, not parsable as JSON) or 'error'."""
     is_array = F.from_json(F.col("body"), "array<string>").isNotNull()
     return (
         F.when((F.col("http_status") == 200) & is_array, F.lit("ok"))
-        .when(F.col("http_status") == 200, F.lit("truncated"))
+        .when((F.col("http_status") == 200) & F.try_parse_json("body").isNull(), F.lit("truncated"))
         .otherwise(F.lit("error"))
     )
 

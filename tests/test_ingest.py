@@ -31,9 +31,10 @@ def test_payload_decode_and_quarantine(spark):
         (4, "AAA", "4h", 1000, t, 200, GOOD[:40]),
         (5, "AAA", "4h", 1000, t, 200, "[]"),
         (6, "AAA", "4h", 1000, t, 200, '[[1704081600000,"NaN","","abc",null,"1.2.3",1704095999999,"1",2,"0","0","0"]]'),
+        (7, "AAA", "4h", 1000, t, 200, '{"code":-1000,"msg":"Unknown error"}'),
     ])
     candles, quarantine = pl.decode_payloads(p)
-    assert sorted(r.payload_id for r in quarantine.collect()) == [3, 4]
+    assert sorted(r.payload_id for r in quarantine.collect()) == [3, 4, 7]
     latest = {r.open_time: r for r in pl.latest_payload_candles(candles).collect()}
     assert len(latest) == 2
     first = latest[datetime(2024, 1, 1, 0, 0)]
@@ -41,7 +42,7 @@ def test_payload_decode_and_quarantine(spark):
     junk = latest[datetime(2024, 1, 1, 4, 0)]
     assert (junk.open, junk.high, junk.low, junk.close, junk.volume) == (None, None, None, None, None)
     outcomes = {r.payload_id: r.o for r in p.select("payload_id", pl.outcome().alias("o")).collect()}
-    assert outcomes == {1: "ok", 2: "ok", 3: "error", 4: "truncated", 5: "ok", 6: "ok"}
+    assert outcomes == {1: "ok", 2: "ok", 3: "error", 4: "truncated", 5: "ok", 6: "ok", 7: "error"}
 
 
 def test_stage_files(spark):
@@ -53,15 +54,17 @@ def test_stage_files(spark):
         ("data/raw/ABC_4h_raw.csv", 2, line + "\r"),
         ("data/raw/ABC_4h_raw.csv", 3, "2024-05-07 08:00:00+00:00,1.8,,1"),
         ("data/raw/ABC_4h_raw.csv", 4, ""),
+        ("data/raw/ABC_4h_raw.csv", 5, "2024-05-07 04,1.5,2,1,1.8,10,2024-05-07 07:59:5"),
         ("data/raw/ABC_4h_raw.csv.bak", 1, header),
         ("data/raw/old/ABC_4h_raw.csv", 2, line),
         ("data/raw/notes_000.txt", 1, "été"),
     ]
     lines = spark.createDataFrame(rows, "path string, line_no int, line string")
     found = sf.discover(lines).collect()
-    assert [(r.path, r.symbol, r.interval, r.data_lines) for r in found] == [("data/raw/ABC_4h_raw.csv", "ABC", "4h", 2)]
+    assert [(r.path, r.symbol, r.interval, r.data_lines) for r in found] == [("data/raw/ABC_4h_raw.csv", "ABC", "4h", 3)]
     parsed = {r.line_no: r for r in sf.parse_stage_lines(lines).collect()}
-    assert sorted(parsed) == [2, 3]
+    assert sorted(parsed) == [2, 3, 5]
+    assert parsed[5].open_time is None and parsed[5].close_time is None and parsed[5].close == 1.8
     assert parsed[2].open_time == datetime(2024, 5, 7, 4, 0) and parsed[2].close == 1.8 and parsed[2].ignore == 0
     assert parsed[2].close_time == datetime(2024, 5, 7, 7, 59, 59, 999000)
     assert parsed[3].high is None and parsed[3].low == 1.0 and parsed[3].close is None
@@ -88,11 +91,14 @@ def test_request_validation_and_fallback(spark):
         (3, t, '{"coin": "AAA", "candles": []}'),
         (4, t, '{"coin": "AAA", "candles": [{"open": 1, "high": 1, "low": null, "close": 1, "volume": 1}]}'),
         (5, t, '{"coin": "AAA", "cand'),
+        (6, t, '{"coin": 12, "candles": []}'),
+        (7, t, '{"coin": "AAA", "candles": [{"open": "NaN", "high": 1, "low": 1, "close": 1, "volume": 1}]}'),
     ]
     reqs = rq.distinct_requests(_requests(spark, rows))
     reasons = {r.request_id: (r.reason, r.deliveries) for r in reqs.select(
         "request_id", rq.rejection_reason(F.lit(True)).alias("reason"), "deliveries").collect()}
-    assert reasons == {1: ("ok", 1), 2: ("ok", 2), 3: ("no_candles", 1), 4: ("incomplete_candle", 1), 5: ("unparsable", 1)}
+    assert reasons == {1: ("ok", 1), 2: ("ok", 2), 3: ("no_candles", 1), 4: ("incomplete_candle", 1), 5: ("unparsable", 1),
+                       6: ("unparsable", 1), 7: ("incomplete_candle", 1)}
     last = {r.request_id: r for r in last_candle_features(serving_rows(reqs)).collect()}
     assert sorted(last) == [1, 2]
     assert last[1].fallback and last[1].sma_14 == 0.0 and last[1].rsi == 0.0
