@@ -131,7 +131,8 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, label in zip(batch["text"], batch["label"]):
             (toxic if label else clean).update(_document_terms(text))
     terms = list(toxic | clean)
-    yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
+    if terms:  # a frame without rows has no text column that Arrow accepts
+        yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
 
 
 def _fit_lexicon(labelled: DataFrame, min_weight: float) -> dict[str, float]:

@@ -71,6 +71,13 @@ def test_near_duplicate_groups_on_odd_rows(spark):
     assert simhash.near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_toxicity_learns_from_tables_with_empty_partitions(spark):
+    """Texts are made up for the test."""
+    rows = [(i, "grubble you" if i % 2 else "good day", i % 2) for i in range(80)]
+    labelled = spark.createDataFrame(rows, "id long, text string, label int").repartition(4, F.col("label"))
+    assert "grubble" in toxicity.train_toxicity(labelled).terms
+
+
 def test_toxicity_learns_and_folds(spark):
     rng = random.Random(2)
     bad = ["blarg", "zwick", "trumpf"]
