@@ -73,7 +73,7 @@ def test_near_duplicate_groups_on_odd_rows(spark):
 
 def test_toxicity_learns_from_tables_with_empty_partitions(spark):
     """Texts are made up for the test."""
-    rows = [(i, "grubble you" if i % 2 else "good day", i % 2) for i in range(80)]
+    rows = [(i, "good day" if i % 4 else "grubble you", int(i % 4 == 0)) for i in range(120)]
     labelled = spark.createDataFrame(rows, "id long, text string, label int").repartition(4, F.col("label"))
     assert "grubble" in toxicity.train_toxicity(labelled).terms
 
