@@ -272,3 +272,25 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str, probs=RETURN_Q
     )
     ps = F.array(*[F.lit(float(p)) for p in probs])
     return agg.select(*SERIES_KEY, F.inline(F.arrays_zip(ps.alias("p"), F.col("q").alias("value"))), "rows")
+
+
+def move_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pump and crash once: its first and last candle, length and strongest forward return.
+
+    An episode is a run of neighbouring labeled rows of a series with the same
+    label; a neutral row or the opposite label ends it.
+    """
+    w = series_window(SERIES_KEY, "open_time")
+    starts = F.coalesce(F.col("label") != F.lag("label").over(w), F.lit(True)).cast("long")
+    rows = labeled_rows(load_candles(spark, tables_dir)).select(*CANDLE_KEY, "label", "future_return_6")
+    runs = rows.withColumn("starts", starts).withColumn("run", F.sum("starts").over(w)).where("label != 0")
+    return (
+        runs.groupBy(*SERIES_KEY, "run", "label")
+        .agg(
+            F.min("open_time").alias("start_time"),
+            F.max("open_time").alias("end_time"),
+            F.count(F.lit(1)).alias("candles"),
+            F.max_by("future_return_6", F.abs("future_return_6")).alias("strongest_return"),
+        )
+        .select(*SERIES_KEY, "start_time", "end_time", label_name(F.col("label")).alias("signal"), "candles", "strongest_return")
+    )

@@ -292,3 +292,32 @@ FROM diffs GROUP BY ALL"""
 
 STAGE_SINK_SQL = f"""WITH {MERGED_CANDLES_CTE.strip()}
 SELECT {CANDLE_COLS} FROM candles"""
+
+MOVE_EPISODES_SQL = f"""{LABELED_CTES}
+SELECT symbol, "interval", min(open_time) AS start_time, max(open_time) AS end_time,
+       CASE label WHEN 1 THEN 'pump' ELSE 'crash' END AS signal, count(*) AS candles,
+       arg_max(future_return_6, abs(future_return_6)) AS strongest_return
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time)
+          - row_number() OVER (PARTITION BY symbol, "interval", label ORDER BY open_time) AS run
+  FROM labeled
+) WHERE label <> 0 GROUP BY symbol, "interval", label, run"""
+
+CANDLES_TO_4H_SQL = f"""WITH {MERGED_CANDLES_CTE.strip()},
+placed AS (
+  SELECT *, time_bucket(INTERVAL 4 HOUR, open_time, TIMESTAMP '2000-01-01') AS start,
+         CASE "interval" WHEN '1m' THEN 1 WHEN '15m' THEN 15 ELSE 60 END AS step
+  FROM candles WHERE "interval" IN ('1m', '15m', '1h')
+)
+SELECT symbol, "interval" AS source_interval, start AS open_time,
+       arg_min("open", open_time) FILTER (WHERE "open" IS NOT NULL) AS "open", max(high) AS high, min(low) AS low,
+       arg_max("close", open_time) FILTER (WHERE "close" IS NOT NULL) AS "close", sum(volume) AS volume,
+       start + INTERVAL 4 HOUR - INTERVAL 1 MILLISECOND AS close_time, sum(quote_asset_volume) AS quote_asset_volume,
+       CAST(sum(number_of_trades) AS BIGINT) AS number_of_trades,
+       sum(taker_buy_base_asset_volume) AS taker_buy_base_asset_volume,
+       sum(taker_buy_quote_asset_volume) AS taker_buy_quote_asset_volume, CAST(0 AS BIGINT) AS "ignore",
+       CAST(count(*) AS INTEGER) AS candles,
+       count(*) FILTER (WHERE (epoch_ms(open_time) - epoch_ms(start)) % (step * 60000) = 0) = 240 // any_value(step)
+         AND bool_and("open" + high + low + "close" + volume + quote_asset_volume
+                      + taker_buy_base_asset_volume + taker_buy_quote_asset_volume IS NOT NULL) AS complete
+FROM placed GROUP BY symbol, "interval", start"""

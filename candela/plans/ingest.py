@@ -119,8 +119,8 @@ def request_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.request_candle_rows(reqs)
 
 
-def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every request as valid ('ok') or by the first reason it would be rejected."""
+def _checked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requests with the ``reason`` they would be rejected for, or 'ok'."""
     reqs = rq.distinct_requests(read_table(spark, tables_dir, "predict_requests"))
     known = (
         read_table(spark, tables_dir, "watchlist")
@@ -129,11 +129,48 @@ def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
         .distinct()
     )
     joined = reqs.join(known, F.col("req.coin") == F.col("__coin"), "left")
+    return joined.withColumn("reason", rq.rejection_reason(F.col("__coin").isNotNull())).drop("__coin")
+
+
+def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request as valid ('ok') or by the first reason it would be rejected."""
     size = F.when(rq.parsable(), F.size("req.candles"))
-    return joined.select(
+    return _checked_requests(spark, tables_dir).select(
         "request_id",
-        rq.rejection_reason(F.col("__coin").isNotNull()).alias("reason"),
+        "reason",
         size.cast("int").alias("candles"),
         (F.coalesce(size, F.lit(0)).between(1, rq.MIN_FULL_HISTORY - 1)).alias("short_history"),
         "deliveries",
     )
+
+
+REASONS = ("ok", "unparsable", "no_candles", "incomplete_candle", "unknown_coin")
+
+
+def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests by outcome, redeliveries and the longest redelivery delay, per coin and hour.
+
+    A request counts in the hour of its first delivery, a redelivery in the
+    hour it arrived. The delay is in seconds since the first delivery. Coin is
+    null for bodies that cannot be parsed.
+    """
+    firsts = _checked_requests(spark, tables_dir).select(
+        "request_id", "reason", F.col("received_at").alias("first_at"),
+        F.when(rq.parsable(), F.col("req.coin")).alias("coin"),
+    )
+    arrivals = read_table(spark, tables_dir, "predict_requests").groupBy("request_id", "received_at").count()
+    at, first_at = F.col("received_at").cast("timestamp"), F.col("first_at").cast("timestamp")
+    is_first = at == first_at
+    rows = arrivals.join(firsts, "request_id").select(
+        "coin",
+        F.date_trunc("hour", at).alias("hour"),
+        F.when(is_first, F.col("reason")).alias("reason"),
+        (F.col("count") - is_first.cast("long")).alias("again"),
+        ((F.unix_micros(at) - F.unix_micros(first_at)) / 1_000_000).alias("delay"),
+    )
+    return rows.groupBy("coin", "hour").agg(
+        F.count("reason").alias("requests"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
+        F.sum("again").alias("redeliveries"),
+        F.max(F.when(F.col("again") > 0, F.col("delay"))).alias("longest_delay"),
+    )

@@ -207,3 +207,17 @@ SELECT symbol, "interval", open_time, versions, fetches, first_close, final_clos
          first("close" ORDER BY fetched_at DESC, fetch_id DESC) AS final_close
   FROM klines GROUP BY ALL
 ) WHERE versions >= 2"""
+
+REQUEST_LATENCY_REPORT_SQL = f"""WITH reasons AS ({REQUEST_VALIDATION_REPORT_SQL}),
+deliveries AS (
+  SELECT request_id, received_at, min(received_at) OVER w AS first_at, row_number() OVER w AS n,
+         first_value(body) OVER w AS body
+  FROM predict_requests WINDOW w AS (PARTITION BY request_id ORDER BY received_at)
+)
+SELECT CASE WHEN reason <> 'unparsable' THEN json_extract_string(body, '$.coin') END AS coin,
+       date_trunc('hour', received_at) AS hour, count(*) FILTER (WHERE n = 1) AS requests,
+       {", ".join(f"count(*) FILTER (WHERE n = 1 AND reason = '{r}') AS {r}"
+                  for r in ("ok", "unparsable", "no_candles", "incomplete_candle", "unknown_coin"))},
+       count(*) FILTER (WHERE n > 1) AS redeliveries,
+       max(epoch_us(received_at) - epoch_us(first_at)) FILTER (WHERE n > 1) / 1e6 AS longest_delay
+FROM deliveries JOIN reasons USING (request_id) GROUP BY ALL"""
