@@ -77,11 +77,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 MAX_TOKENS = 24
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|[^A-Za-z0-9\s]")
-#: Stretches that may hold an entity: an at sign, spelled out or not, or seven digits with little between them.
-TRIGGER = re.compile(r"@|[\[(]\s?at\s?[\])]|[0-9](?:[ ().\[\]/-]{0,3}[0-9]){6,}")
+#: Every candidate segment holds an at sign, spelled out or not, four short numbers or nine digits without letters between.
+TRIGGER = re.compile(r"@|[\[(]\s?at\s?[\])]|[0-9](?:[\W_]*+[0-9]){8,}|[0-9]{1,3}(?:[ .()\[\]]++[0-9]{1,3}){3}", re.I)
+#: As many tokens as a segment can have, read in either direction.
+REACH = re.compile(rf"(?:[A-Za-z]++|[0-9]++|\s++|[^A-Za-z0-9\s]){{0,{MAX_TOKENS}}}")
+LETTER = re.compile(r"[^\W0-9_]")
 AT = re.compile(r"\s?(?:@|[\[(]\s?at\s?[\])])\s?", re.I)
 DOT = re.compile(r"\s\.\s|\.|\s?[\[(]\s?(?:dot|\.)\s?[\])]\s?", re.I)
-MARGIN = 48
 Segment = tuple[int, int, str, tuple[str, ...]]
 
 
@@ -98,7 +100,7 @@ def _features(text: str, start: int, end: int) -> tuple[str, tuple[str, ...]] |
             return None
         kind = "email"
         features += ["letter end" if host.rsplit(".", 1)[1].isalpha() else "digit end", f"host parts {min(host.count('.'), 4)}"]
-    elif re.search("[A-Za-z]", span) or n < 4:
+    elif n < 4 or LETTER.search(span):
         return None
     elif len(digits) == 4 and max(map(len, digits)) <= 3 and re.fullmatch(r"[0-9.\[\]() ]+", span) and DOT.sub(".", span).count(".") == 3:
         kind = "ip"
@@ -138,9 +140,9 @@ class SegmentModel:
     def score(self, segment: Segment) -> float:
         return sum(self.weights.get(f, 0.0) for f in segment[3])
 
-    def decode(self, text: str) -> list[Span]:
-        """The best segmentation of a short text."""
-        tokens = list(TOKEN.finditer(text))
+    def decode(self, text: str, start: int = 0, end: int | None = None) -> list[Span]:
+        """The best segmentation of a short text, or of a stretch of a text."""
+        tokens = list(TOKEN.finditer(text, start, len(text) if end is None else end))
         best: list[tuple[float, Segment | None]] = [(0.0, None)]
         for j, segments in enumerate(_segments(text, tokens)[1:], 1):
             outside = (best[j - 1][0], None)
@@ -239,32 +241,26 @@ def train_segment_model(examples: int = 600, rounds: int = 4, rate: float = 0.5,
     return SegmentModel(dict(model.weights))
 
 
-def personal_spans(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
-    """Pattern matches, and these together with what the model finds between them.
+def _stretches(text: str, base: list[Span]) -> list[tuple[int, int]]:
+    """Stretches between the pattern matches that hold every candidate segment there."""
+    found: list[tuple[int, int]] = []
+    low = 0
+    for high, after, _ in [*base, (len(text), len(text), "")]:
+        done = low
+        for m in TRIGGER.finditer(text, low, high):
+            start = m.start() - REACH.match(text[done : m.start()][::-1]).end() if m.start() > done else done
+            if start == done > low:
+                start, _ = found.pop()
+            done = max(done, REACH.match(text, m.end(), high).end())
+            found.append((start, done))
+        low = max(low, after)
+    return found
 
-    The model sees each stretch that may hold an entity with some text around
-    it. Entities that would touch a pattern match are left out.
-    """
+
+def personal_spans(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
+    """Pattern matches, and these together with what the model finds between them."""
     base = pattern_spans(text)
-    added: list[Span] = []
-    start = end = -1
-    stretches: list[tuple[int, int]] = []
-    for m in TRIGGER.finditer(text):
-        if any(a < m.end() and m.start() < b for a, b, _ in base):
-            continue
-        if stretches and m.start() - MARGIN <= end:
-            start, _ = stretches.pop()
-        else:
-            start = max(0, m.start() - MARGIN)
-        end = m.end() + MARGIN
-        stretches.append((start, end))
-    for start, end in stretches:
-        # cut at white space, so that no entity is seen in part
-        while 0 < start and not text[start - 1].isspace() and not text[start].isspace() and start > end - 8 * MARGIN:
-            start -= 1
-        for a, b, kind in model.decode(text[start:end]):
-            if not any(x < start + b and start + a < y for x, y, _ in base):
-                added.append((start + a, start + b, kind))
+    added = [span for start, end in _stretches(text, base) for span in model.decode(text, start, end)]
     return base, sorted([*base, *added], key=lambda s: (s[0], KINDS.index(s[2])))
 
 

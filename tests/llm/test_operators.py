@@ -154,12 +154,33 @@ def test_segment_model_on_held_out_notations(spark):
     model = personal_data.train_segment_model()
     examples = personal_data.notation_examples(300, seed=77)
     assert np.mean([set(model.decode(text)) == gold for text, gold in examples]) > 0.93
+    assert np.mean([set(personal_data.personal_spans(text, model)[1]) == gold for text, gold in examples]) > 0.93
     docs = documents(spark, ["mail bob@site.example or (787) 555-0110 now", None, ""])
     rows = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     assert rows[0].n_email == 1 and rows[0].spans == "email:5:21,phone:25:39" and rows[1].spans == rows[2].spans == ""
     assert docs.select(personal_data.redact_column(F.col("text"), model)).first()[0] == "mail <email> or <phone> now"
 
 
+def test_every_notation_the_model_knows_is_looked_at():
+    """Addresses and numbers are made up for the test."""
+    model = personal_data.train_segment_model()
+    texts = {
+        "at 10[.]0[.]0[.]1 and 8[.]8[.]8[.]8 now": ["10[.]0[.]0[.]1", "8[.]8[.]8[.]8"],
+        "host 192.168.10.20 (787) 555-0110": ["192.168.10.20", "(787) 555-0110"],
+        "(787) 555-0110 192.168.10.20 end": ["(787) 555-0110", "192.168.10.20"],
+        "write to bob[AT]site[DOT]example or not": ["bob[AT]site[DOT]example"],
+        f"ask bob [at] {'long' * 20}.example today": [f"bob [at] {'long' * 20}.example"],
+    }
+    for text, expected in texts.items():
+        assert [text[a:b] for a, b, _ in personal_data.personal_spans(text, model)[1]] == expected
+    rng = random.Random(9)
+    examples = [text for text, _ in personal_data.notation_examples(400, seed=5)]
+    for _ in range(200):
+        text = " ".join(prose(rng, rng.randint(0, 30)) + rng.choice(["", " 7 ", "\n"]) + rng.choice(examples) for _ in range(4))
+        if not personal_data.pattern_spans(text):
+            assert personal_data.personal_spans(text, model)[1] == model.decode(text)
+
+
 def test_secrets_and_their_links(spark):
     key = "Ab3" + "dEf9" * 9 + "X"
     texts = [
