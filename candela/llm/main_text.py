@@ -1,13 +1,16 @@
 """Main text of web pages by scoring the element tree.
 
 Paragraphs pass points for length and commas to their ancestors, discounted by
-the share of link text. The best container, with siblings that score alike,
-holds the article.
+the share of link text. The best container is a part of the article; the whole
+is the article or main element around it or, on pages without these, the widest
+container that adds more text than boilerplate.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -40,7 +43,11 @@ BOILERPLATE = re.compile(
     re.I,
 )
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Short blocks with these words are no part of an article's text.
+FINE_PRINT = re.compile(r"©|\bcopyright\b|\ball rights reserved\b|\bcookies\b", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
+Block = tuple["Node", str, int]
 
 
 @dataclass(slots=True)
@@ -100,9 +107,16 @@ def _open(node: Node, tag: str, attributes: str) -> Node:
     return node if tag in VOID else child
 
 
-def _blocks(top: Node) -> list[tuple[Node, str, int]]:
+def _upwards(node: Node | None) -> Iterator[Node]:
+    """An element and all around it."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def _blocks(top: Node) -> list[Block]:
     """Text blocks below an element, apart ones left out: the block's element, its text and the length of its link text."""
-    found: list[tuple[Node, str, int]] = []
+    found: list[Block] = []
     texts: list[str] = []
     linked = 0
 
@@ -134,13 +148,54 @@ def _blocks(top: Node) -> list[tuple[Node, str, int]]:
     return found
 
 
+def _in_page_header(owner: Node, best: Node) -> bool:
+    """Whether a block stands in a header that belongs to the page, not to a part of the article."""
+    header = False
+    for node in _upwards(owner):
+        if node is best or node.tag in ("article", "main", "section"):
+            return False
+        header = header or node.tag == "header"
+    return header
+
+
+def _whole_article(best: Node, blocks: list[Block]) -> Node:
+    """The widest container around the best one that still holds one article.
+
+    That is the outermost article element, if there is one. From there the way
+    leads up, at most to the main element, while at least half of the blocks
+    that a step adds are text and not link lists, page headers or fine print.
+    """
+    marked = [n for n in _upwards(best) if n.tag in ("article", "main")]
+    top = next((n for n in reversed(marked) if n.tag == "article"), marked[-1] if marked else best)
+    if marked and top is marked[-1]:
+        return top
+    held, poor = Counter(), Counter()
+    for owner, text, linked in blocks:
+        boilerplate = (
+            (linked >= 0.5 * len(text) and owner.tag not in HEADINGS)
+            or (len(text) < 200 and FINE_PRINT.search(text) is not None)
+            or _in_page_header(owner, best)
+        )
+        for node in _upwards(owner):
+            held[id(node)] += 1
+            poor[id(node)] += boilerplate
+    while top.parent and not (marked and top is marked[-1]):
+        up = top.parent
+        if 2 * (poor[id(up)] - poor[id(top)]) > held[id(up)] - held[id(top)]:
+            break
+        top = up
+    return top
+
+
 def extract_main_text(html: str | None) -> str:
     """The article of one page, its blocks joined by empty lines; empty if the page has no text.
 
     A block's points are one, one per comma and one per hundred characters (up
     to three), times the share of text outside links. Its parent gets them in
-    full, its grandparent half and further ancestors a falling part. Page
-    headers are left out unless they stand inside the article.
+    full, its grandparent half and further ancestors a falling part. All blocks of
+    the article around the best container are kept. Page headers are left out
+    unless they stand inside the article, link lists unless an article element
+    holds them.
     """
     root = parse(html or "")
     blocks = _blocks(root)
@@ -156,19 +211,19 @@ def extract_main_text(html: str | None) -> str:
     if not scored:
         return ""
     best = max(scored, key=lambda n: n.score)
-    kept = {id(best)}
-    for part in best.parent.parts if best.parent and best.tag not in ("body", "html") else ():
-        if isinstance(part, Node) and part.tag == best.tag and part.score >= SIBLING_SHARE * best.score:
+    top = _whole_article(best, blocks)
+    kept = {id(top)}
+    for part in top.parent.parts if top.parent and top.tag not in ("body", "html") else ():
+        if isinstance(part, Node) and part.tag == top.tag and part.score >= SIBLING_SHARE * top.score:
             kept.add(id(part))
 
-    def inside(node: Node | None) -> bool:
-        while node and id(node) not in kept:
-            if node.tag == "header":
-                return False
-            node = node.parent
-        return node is not None
+    def belongs(owner: Node, text: str, linked: int) -> bool:
+        around = list(_upwards(owner))
+        if not any(id(n) in kept for n in around) or _in_page_header(owner, best):
+            return False
+        return linked < 0.8 * len(text) or owner.tag == "p" or owner.tag in HEADINGS or any(n.tag == "article" for n in around)
 
-    return "\n\n".join(text for owner, text, linked in blocks if inside(owner) and linked < 0.8 * len(text))
+    return "\n\n".join(text for owner, text, linked in blocks if belongs(owner, text, linked))
 
 
 def main_text_column(html: Column) -> Column:

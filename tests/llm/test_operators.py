@@ -132,6 +132,24 @@ def test_main_text_of_one_page():
     assert main_text.extract_main_text("plain words") == "plain words"
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    """Pages are made up for the test."""
+    long = [f"Paragraph {i}, with words, and more words, to the end." for i in range(30)]
+    body = "".join(f"<p>{p}</p>" for p in long)
+    parts = ["Headline", "Intro.", *long, "All of it is a link", "The end, nearly.", "The end."]
+    closing = "<p><a href='x'>All of it is a link</a></p><p>The end, nearly.</p><p>The end.</p>"
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul>"
+    pages = [
+        f"<body>{menu}<article><h1>Headline</h1><p>Intro.</p><section>{body}</section><section>{closing}</section></article><p>Ad</p></body>",
+        f"<body>{menu}<article><header><h1>Headline</h1></header><p>Intro.</p><div>{body}</div><div>{closing}</div></article></body>",
+        f"<body>{menu}<main><h1>Headline</h1><article><p>Intro.</p><section>{body}</section>{closing}</article></main><p>Ad</p></body>",
+        f"<body>{menu}<div><h1><a href='/1'>Headline</a></h1><p>Intro.</p><div>{body}</div><div>{closing}</div></div><div>© Site</div></body>",
+        f"<body><header><p>Site</p></header><h1>Headline</h1><p>Intro.</p><div>{body}</div><div>{closing}</div></body>",
+    ]
+    for page in pages:
+        assert main_text.extract_main_text(page).split("\n\n") == parts
+
+
 def test_personal_data_patterns_match_plain_regexes():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
