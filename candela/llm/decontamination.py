@@ -4,14 +4,16 @@ Texts become templates: numbers, names and units are replaced by typed
 placeholders. Windows of template tokens are hash-joined with those of the
 benchmark, and the values behind the placeholders must map consistently from
 item to document, so that a re-parameterised question is still found while an
-accidental likeness is not.
+accidental likeness is not. Windows of the lower-cased tokens themselves are
+joined as well: they find exact copies of any item, also of short ones and of
+those made of numbers and names.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,8 +60,8 @@ UNIT_CODES = np.array([_code(u) for u in sorted(UNITS)], dtype=np.int64).view(np
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<name>", "<unit>"))
 
 
-def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Template token hashes of a text, and the value behind each placeholder (0 for plain tokens).
+def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's lower-cased tokens, of its template tokens, and the value behind each placeholder (0 for plain tokens).
 
     A name is a capitalised word inside a sentence.
     """
@@ -74,23 +76,24 @@ def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarr
         slots[(before == NUMBER) & np.isin(own, UNIT_CODES)] = UNIT_SLOT
     kept = kind != STOP
     own, slots = own[kept] & ~np.uint64(3), slots[kept]
-    return np.where(slots > 0, slots, own), np.where(slots > 0, own, np.uint64(0))
+    return own, np.where(slots > 0, slots, own), np.where(slots > 0, own, np.uint64(0))
 
 
-def window_hashes(template: np.ndarray, values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each window in which at least half of the tokens are plain."""
-    n = len(template) - width + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    rolled = np.zeros(n, dtype=np.uint64)
+def window_hashes(tokens: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Hash of the window from each token on, as far as there are ``width`` tokens."""
+    n = max(len(tokens) - width + 1, 0)
+    rolled = np.full(n, seed, dtype=np.uint64)
     for i in range(width):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + template[i : i + n]
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + tokens[i : i + n]
     rolled ^= rolled >> np.uint64(29)
     rolled *= np.uint64(0xBF58476D1CE4E5B9)
-    rolled ^= rolled >> np.uint64(32)
+    return rolled ^ (rolled >> np.uint64(32))
+
+
+def half_plain(values: np.ndarray, width: int) -> np.ndarray:
+    """Starts of the windows in which at least half of the tokens are plain."""
     plain = np.concatenate([[0], np.cumsum(values == 0)])
-    starts = np.flatnonzero(plain[width:] - plain[:n] >= (width + 1) // 2)
-    return starts, rolled[starts]
+    return np.flatnonzero(plain[width:] - plain[: max(len(plain) - width, 0)] >= (width + 1) // 2)
 
 
 def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,39 +102,56 @@ def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & mask).astype(np.int64), (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def template_windows(texts: DataFrame, width: int, present: np.ndarray | None = None) -> DataFrame:
-    """``(id, window, start, values)`` for the template windows of ``texts`` (``id, text``).
+def text_windows(texts: DataFrame, width: int, present: np.ndarray | None = None, short: Sequence[int] = ()) -> DataFrame:
+    """``(id, exact, window, start, length, values)`` for the windows of ``texts`` (``id, text``).
+
+    Exact windows are made of the lower-cased tokens and have no ``values``, the
+    others of template tokens. A text shorter than ``width`` is one exact window.
 
     With ``present``, a packed bit filter of wanted hashes, only windows in the
-    filter are returned, and of a run of them every ``width``-th and the last:
-    together they still cover all tokens of the run.
+    filter are returned, and of a run of template windows every ``width``-th and
+    the last. Exact windows then also have the lengths ``short``, each content
+    once a text.
     """
 
+    def wanted(hashes: np.ndarray) -> np.ndarray:
+        if present is None:
+            return np.arange(len(hashes))
+        a, b = _filter_places(hashes)
+        return np.flatnonzero((present[a >> 3] >> (a & 7)) & (present[b >> 3] >> (b & 7)) & 1)
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
-            ids, hashes, starts, slots = [], [], [], []
+            parts = []
             for id_, text in zip(batch["id"], batch["text"]):
-                template, values = template_tokens(text, codes)
-                at, found = window_hashes(template, values, width)
-                if present is not None and len(at):
-                    a, b = _filter_places(found)
-                    hit = (present[a >> 3] >> (a & 7)) & (present[b >> 3] >> (b & 7)) & 1
-                    rows = np.flatnonzero(hit)
+                own, template, values = template_tokens(text, codes)
+                at = half_plain(values, width)
+                found = window_hashes(template, width, 0)[at]
+                rows = wanted(found)
+                if present is not None and len(rows):
+                    runs = np.split(rows, np.flatnonzero(np.diff(rows) > 1) + 1)
+                    rows = np.unique(np.concatenate([np.append(r[::width], r[-1]) for r in runs]))
+                if len(rows):
+                    parts.append((id_, False, width, found[rows], at[rows], [values[s : s + width].view(np.int64) for s in at[rows]]))
+                for length in (width, *short) if present is not None or len(own) >= width else (len(own),) if len(own) else ():
+                    found = window_hashes(own, length, 1)
+                    rows = wanted(found)
+                    if length < width:
+                        rows = rows[np.unique(found[rows], return_index=True)[1]]
                     if len(rows):
-                        runs = np.split(rows, np.flatnonzero(np.diff(rows) > 1) + 1)
-                        rows = np.unique(np.concatenate([np.append(r[::width], r[-1]) for r in runs]))
-                    at, found = at[rows], found[rows]
-                ids += [id_] * len(at)
-                starts += at.tolist()
-                hashes += found.view(np.int64).tolist()
-                slots += [values[s : s + width].view(np.int64) for s in at]
+                        parts.append((id_, True, length, found[rows], rows, [values[:0].view(np.int64)] * len(rows)))
             if len(codes) > CACHED_WORDS:
                 codes.clear()
-            if ids:
-                yield pd.DataFrame({"id": ids, "window": hashes, "start": starts, "values": slots})
+            if parts:
+                ids, exact, lengths, hashes, starts, slots = zip(*parts)
+                sizes = list(map(len, hashes))
+                yield pd.DataFrame({
+                    "id": np.repeat(ids, sizes), "exact": np.repeat(exact, sizes), "window": np.concatenate(hashes).view(np.int64),
+                    "start": np.concatenate(starts), "length": np.repeat(lengths, sizes), "values": [v for part in slots for v in part],
+                })
 
-    return texts.mapInPandas(windows, "id long, window long, start int, values array<long>")
+    return texts.mapInPandas(windows, "id long, exact boolean, window long, start int, length int, values array<long>")
 
 
 def _bit_filter(windows: DataFrame) -> np.ndarray:
@@ -155,38 +175,40 @@ def benchmark_leaks(
     """``doc_id, item_id, covered_tokens, item_tokens, coverage`` for each item found in a document.
 
     ``docs`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``. An item
-    counts as leaked if windows with consistent placeholder values cover at
-    least ``min_coverage`` of its tokens. Null and empty texts, and items with
-    fewer than ``width`` tokens, match nothing. Repeated rows of a document or
+    counts as leaked if exact windows, or template windows with consistent
+    placeholder values, cover at least ``min_coverage`` of the tokens that such
+    windows can cover. An item with fewer than ``width`` tokens must occur as a
+    whole. Texts without words and numbers match nothing. Repeated rows of a document or
     an item give one result row. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
-    wanted = template_windows(items, width).persist()
-    known = template_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), width, _bit_filter(wanted))
-    sizes = wanted.groupBy(F.col("id").alias("item_id")).agg((F.max("start") + width).alias("item_tokens"))
+    wanted = text_windows(items, width).persist()
+    short = [r.length for r in wanted.where(F.col("length") < width).select("length").distinct().collect()]
+    known = text_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), width, _bit_filter(wanted), short)
+    sizes = wanted.groupBy(F.col("id").alias("item_id"), "exact").agg(F.max(F.col("start") + F.col("length")).alias("item_tokens"))
     met = known.select(F.col("id").alias("doc_id"), "window", "start", F.col("values").alias("doc_values")).join(
-        wanted.select(F.col("id").alias("item_id"), "window", F.col("start").alias("at"), "values").distinct(), "window"
+        wanted.select(F.col("id").alias("item_id"), "exact", "window", F.col("start").alias("at"), "length", "values").distinct(), "window"
     )
     pair = F.transform(
         F.arrays_zip("values", "doc_values"), lambda v: F.struct(v["values"].alias("item"), v["doc_values"].alias("doc"))
     )
-    aligned = met.groupBy("doc_id", "item_id", (F.col("start") - F.col("at")).alias("shift")).agg(
+    aligned = met.groupBy("doc_id", "item_id", "exact", "length", (F.col("start") - F.col("at")).alias("shift")).agg(
         F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(pair))).alias("slots")
     )
     slots = F.filter("slots", lambda s: s["item"] != 0)
     consistent = F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["item"])))
-    covered = F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, a + (width - 1)))))
+    covered = F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, a + F.col("length") - 1))))
     found = (
         aligned.where(consistent)
-        .select("doc_id", "item_id", F.explode(covered).alias("token"))
-        .groupBy("doc_id", "item_id")
+        .select("doc_id", "item_id", "exact", F.explode(covered).alias("token"))
+        .groupBy("doc_id", "item_id", "exact")
         .agg(F.count_distinct("token").alias("covered_tokens"))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "exact"])
         .withColumn("coverage", F.col("covered_tokens") / F.col("item_tokens"))
+        .where(F.col("coverage") >= min_coverage)
     )
-    return found.where(F.col("coverage") >= min_coverage).select(
-        "doc_id", "item_id", "covered_tokens", "item_tokens", "coverage"
-    )
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "covered_tokens", "item_tokens")).alias("best"))
+    return best.select("doc_id", "item_id", "best.covered_tokens", "best.item_tokens", "best.coverage")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

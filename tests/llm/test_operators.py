@@ -252,6 +252,21 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     assert decontamination.benchmark_leaks(documents(spark, texts), empty(benchmark)).count() == 0
 
 
+def test_exact_copies_of_any_item_are_leaks(spark):
+    """Items and documents are made up for the test."""
+    rng = random.Random(12)
+    items = [
+        "Who wrote Hamlet?", "12 + 7 = 19, 19 + 8 = 27, 27 + 14 = 41, 41 + 3 = 44", "The Old Man And The Sea Was Written By Ernest Hemingway",
+        "then Anna met Boris and Clara saw Dora while Emil and Frida left", "Photosynthesis",
+    ]
+    texts = [f"{prose(rng, 60)} {item} {prose(rng, 60)}" for item in items]
+    texts += [t.lower() for t in texts] + [prose(rng, 60) + " who wrote of Hamlet", "", None]
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "?!")], "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % 5) for i in range(10)]
+    assert {r.coverage for r in found} == {1.0}
+
+
 def test_neighbours_reach_recall(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3000, 16)).astype("float32")
