@@ -109,9 +109,8 @@ def text_windows(texts: DataFrame, width: int, present: np.ndarray | None = None
     others of template tokens. A text shorter than ``width`` is one exact window.
 
     With ``present``, a packed bit filter of wanted hashes, only windows in the
-    filter are returned, and of a run of template windows every ``width``-th and
-    the last. Exact windows then also have the lengths ``short``, each content
-    once a text.
+    filter are returned, all of them. Exact windows then also have the lengths
+    ``short``, each content once a text.
     """
 
     def wanted(hashes: np.ndarray) -> np.ndarray:
@@ -129,9 +128,6 @@ def text_windows(texts: DataFrame, width: int, present: np.ndarray | None = None
                 at = half_plain(values, width)
                 found = window_hashes(template, width, 0)[at]
                 rows = wanted(found)
-                if present is not None and len(rows):
-                    runs = np.split(rows, np.flatnonzero(np.diff(rows) > 1) + 1)
-                    rows = np.unique(np.concatenate([np.append(r[::width], r[-1]) for r in runs]))
                 if len(rows):
                     parts.append((id_, False, width, found[rows], at[rows], [values[s : s + width].view(np.int64) for s in at[rows]]))
                 for length in (width, *short) if present is not None or len(own) >= width else (len(own),) if len(own) else ():

@@ -267,6 +267,18 @@ def test_exact_copies_of_any_item_are_leaks(spark):
     assert {r.coverage for r in found} == {1.0}
 
 
+def test_leaks_do_not_depend_on_other_items(spark):
+    """Items that overlap at both ends; numbers differ in the document."""
+    words = random.Random(13).sample(WORDS, 40)
+    words[14], words[22] = "3", "5"
+    items = [(1, words[10:27]), (2, words[6:21]), (3, words[20:32])]
+    text = " ".join(words).replace("3", "8").replace("5", "9")
+    for chosen in (items[:1], items):
+        benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in chosen], "item_id long, text string")
+        found = {r.item_id: r.coverage for r in decontamination.benchmark_leaks(documents(spark, [text]), benchmark).collect()}
+        assert found == {i: 1.0 for i, _ in chosen}
+
+
 def test_neighbours_reach_recall(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3000, 16)).astype("float32")
