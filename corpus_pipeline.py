@@ -29,10 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs, shingle=3, max_bits=2)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, one with the smallest id.
+
+    Rows are numbered and written first, as ids may repeat.
+    """
+    path = new_work_dir(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number").alias("key"), "text")
+    groups = near_duplicate_groups(keyed, shingle=3, max_bits=2, id_col="key")
+    copies = groups.where("key.row_number != component_id.row_number").select("key.row_number")
+    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

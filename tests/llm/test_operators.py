@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from candela.llm import decontamination, main_text, nearest, packing, personal_data, preferences, secrets, simhash, toxicity, warc
 from candela.llm.components import connected_components
 from candela.session import new_work_dir
@@ -71,6 +72,14 @@ def test_near_duplicate_groups_on_odd_rows(spark):
     assert simhash.near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(21)
+    copied, other = prose(rng, 300), prose(rng, 300)
+    rows = [(4, copied), (2, copied), (2, copied), (4, other), (None, copied)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(2, copied), (4, other)]
+
+
 def test_toxicity_learns_from_tables_with_empty_partitions(spark):
     """Texts are made up for the test."""
     rows = [(i, "good day" if i % 4 else "grubble you", int(i % 4 == 0)) for i in range(120)]
