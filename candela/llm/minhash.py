@@ -229,7 +229,9 @@ def similar_text_groups(
     likely = _by_task(
         members.join(unlike.select("node", "n", "signature"), "node"), lambda part: surviving_links(part, percent, needed)
     )
-    clusters = _tasks(connected_components(likely), "component")
+    # Once written, the clusters' size is known, so that while they are few the sets are not shuffled to meet them.
+    _tasks(connected_components(likely), "component").write.parquet(f"{work}/clusters")
+    clusters = spark.read.parquet(f"{work}/clusters")
     links = _by_task(clusters.join(unlike.select("node", "n", "shingles"), "node"), lambda part: exact_links(part, percent))
     found = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = found.join(found.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
