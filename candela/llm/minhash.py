@@ -221,18 +221,19 @@ def similar_text_groups(
     sets = sketches.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("first_id"))
     sets.write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
-    unlike = sketches.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
+    by_node = sketches.withColumnRenamed("row", "node")
+    unlike = by_node.select("node", "signature").join(nodes.select("node"), "node", "left_semi")
 
     bands = [F.xxhash64(F.lit(b), F.substring("signature", 2 * BAND_SIZE * b + 1, 2 * BAND_SIZE)) for b in range(BANDS)]
     members = _tasks(unlike.select("node", F.explode(F.array(*bands)).alias("bucket")), "bucket")
     needed = least_matches(percent / 100)
     likely = _by_task(
-        members.join(unlike.select("node", "n", "signature"), "node"), lambda part: surviving_links(part, percent, needed)
+        members.join(by_node.select("node", "n", "signature"), "node"), lambda part: surviving_links(part, percent, needed)
     )
     # Once written, the clusters' size is known, so that while they are few the sets are not shuffled to meet them.
     _tasks(connected_components(likely), "component").write.parquet(f"{work}/clusters")
     clusters = spark.read.parquet(f"{work}/clusters")
-    links = _by_task(clusters.join(unlike.select("node", "n", "shingles"), "node"), lambda part: exact_links(part, percent))
+    links = _by_task(clusters.join(by_node.select("node", "n", "shingles"), "node"), lambda part: exact_links(part, percent))
     found = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = found.join(found.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
