@@ -9,9 +9,14 @@ Three model slots keep their historical names, which appear in output columns:
 * ``lgbm`` - the same loss and rounds, grown leaf by leaf to 31 leaves of at
   least 20 rows, learning rate 0.1.
 
-A bundle is the rows of one series in the bundle table: a row per slot with
-its trees, scaler statistics and ordered feature list. Every series is one
-task of a grouped job, so nothing about a series passes through the driver.
+A bundle is the rows of one series in the bundle store: a row per slot with
+its trees, scaler statistics and ordered feature list. Fits and scores are
+groups of Spark jobs, so nothing about a series passes through the driver.
+
+The store keeps each save as a version of its own. A bundle holds the newest
+version of every slot, so fitting some models of some series leaves all others
+as they are. A version counts from the moment its mark is written, so readers
+see all of a save or none of it, also if the job stops half-way.
 """
 
 from __future__ import annotations
@@ -27,7 +32,10 @@ from pyspark.sql import types as T
 from candela.functions.trees import Ensemble, Growth, fit_boosted, fit_forest
 from candela.operators.dataset import class_weights
 from candela.schemas import MODEL_SLOTS, SERIES_KEY
+from candela.sources import fs
 
+#: Most rows of a series that one task scores at a time.
+SCORED_ROWS = 100_000
 #: Training rows of a series beyond which an even share of them is used to fit.
 MAX_FIT_ROWS = 200_000
 TREE_SCHEMA = (
@@ -96,38 +104,77 @@ def fit_bundles(rows: DataFrame, features: Sequence[str], slots: Sequence[str] =
     return dealt.groupBy(*SERIES_KEY, "slot").applyInPandas(fit, MODEL_SCHEMA).join(statistics, list(SERIES_KEY))
 
 
-def load_bundles(spark: SparkSession, path: str) -> DataFrame:
-    """The stored bundle table; a bundle without statistics, feature list or trees is an error."""
-    bundles = spark.read.parquet(path)
+VERSION_MARK = "_COMPLETE"
+
+
+def save_bundles(bundles: DataFrame, store: str) -> None:
+    """Add fitted models to the store at ``store``; they replace their series' models of the same slot.
+
+    A store has one writer at a time.
+    """
+    spark = bundles.sparkSession
+    taken = [int(folder.rsplit("=", 1)[1]) for folder in fs.folders(spark, store)]
+    path = f"{store}/version={max(taken, default=0) + 1}"
+    bundles.write.parquet(path)
+    fs.write_text(spark, f"{path}/{VERSION_MARK}", "")
+
+
+def load_bundles(spark: SparkSession, store: str) -> DataFrame:
+    """The newest models of every series; one without statistics, feature list or trees is an error."""
+    complete = [v for v in fs.folders(spark, store) if fs.exists(spark, f"{v}/{VERSION_MARK}")]
+    if not complete:
+        raise ValueError(f"no bundles in {store}")
+    saved = spark.read.option("basePath", store).parquet(*complete)
+    newest = saved.groupBy(*SERIES_KEY, "slot").agg(F.max("version").alias("version"))
+    bundles = saved.join(newest, [*SERIES_KEY, "slot", "version"], "left_semi").drop("version")
     whole = (F.size("features") > 0) & (F.size("mean") == F.size("features")) & (F.size("scale") == F.size("features")) & (F.size("roots") > 0)
     broken = bundles.where(~F.coalesce(whole, F.lit(False))).select(*SERIES_KEY, "slot").first()
     if broken:
-        raise ValueError(f"incomplete bundle in {path}: {' '.join(map(str, broken))}")
+        raise ValueError(f"incomplete bundle in {store}: {' '.join(map(str, broken))}")
     return bundles
 
 
-def score_rows(rows: DataFrame, bundles: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def scoring_blocks(rows: DataFrame, keep: Sequence[str], block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a ``block`` number, and the number of ``blocks`` of each series.
+
+    A hash of ``keep`` deals a series' rows over its blocks. These are filled to
+    half of ``block_rows`` on average, so that none exceeds it.
+    """
+    blocks = F.ceil(2 * F.count("*") / block_rows).cast("int")
+    blocks = F.when(F.count("*") <= block_rows, 1).otherwise(blocks)
+    sizes = rows.groupBy(*SERIES_KEY).agg(blocks.alias("blocks"))
+    dealt = rows.join(sizes, list(SERIES_KEY)).withColumn("block", F.pmod(F.xxhash64(*keep), F.col("blocks")).cast("int"))
+    return dealt.drop("blocks"), sizes
+
+
+def score_rows(
+    rows: DataFrame, bundles: DataFrame, features: Sequence[str], keep: Sequence[str], block_rows: int = SCORED_ROWS
+) -> DataFrame:
     """``keep`` and a ``pred_<slot>`` per slot, for the rows whose series has a bundle.
 
-    Rows are standardised with the bundle's statistics. Slots that a bundle
-    lacks are null. A missing feature value goes the way of large values.
+    Each model standardises rows with the statistics it was fitted with. Slots
+    that a bundle lacks are null. A missing feature value goes the way of large
+    values. ``keep`` must tell rows apart: long series are scored in blocks
+    dealt by it, each beside a copy of the bundle. ``rows`` is read twice.
     """
-    statistics = bundles.groupBy(*SERIES_KEY).agg(F.first("mean").alias("mean"), F.first("scale").alias("scale"))
-    ready = rows.join(statistics, list(SERIES_KEY)).select(*dict.fromkeys([*SERIES_KEY, *keep]), standard_vector(features).alias("x"))
-    kept = [ready.schema[c] for c in keep]
-    schema = T.StructType([*kept, *[T.StructField(f"pred_{s}", T.IntegerType()) for s in MODEL_SLOTS]])
+    vector = F.array(*[F.col(f).cast("double") for f in features])
+    ready = rows.select(*dict.fromkeys([*SERIES_KEY, *keep]), vector.alias("x"))
+    schema = T.StructType([*[ready.schema[c] for c in keep], *[T.StructField(f"pred_{s}", T.IntegerType()) for s in MODEL_SLOTS]])
 
     def score(part: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-        found = part[list(keep)].copy()
-        x = np.stack(part["x"]).astype(float) if len(part) else np.zeros((0, len(features)))
+        found = part[list(keep)].copy() if len(models) else part[list(keep)].iloc[:0].copy()
+        x = np.stack(part["x"]).astype(float) if len(found) else np.zeros((0, len(features)))
         by_slot = {m.slot: m for m in models.itertuples()}
         for slot in MODEL_SLOTS:
-            if (m := by_slot.get(slot)) is None or not len(part):
-                found[f"pred_{slot}"] = pd.Series([None] * len(part), index=found.index, dtype="Int32")
+            if (m := by_slot.get(slot)) is None or not len(found):
+                found[f"pred_{slot}"] = pd.Series([None] * len(found), index=found.index, dtype="Int32")
                 continue
             value = np.asarray(m.value).reshape(-1, len(m.classes))
             trees = (m.roots, m.node_feature, m.threshold, m.left, m.right, value, m.classes)
-            found[f"pred_{slot}"] = Ensemble(*map(np.asarray, trees)).predict(x)
+            found[f"pred_{slot}"] = Ensemble(*map(np.asarray, trees)).predict((x - m.mean) / m.scale)
         return found
 
-    return ready.groupBy(*SERIES_KEY).cogroup(bundles.groupBy(*SERIES_KEY)).applyInPandas(score, schema)
+    dealt, sizes = scoring_blocks(ready, keep, block_rows)
+    copies = bundles.join(sizes, list(SERIES_KEY)).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    group = (*SERIES_KEY, "block")
+    return dealt.groupBy(*group).cogroup(copies.drop("blocks").groupBy(*group)).applyInPandas(score, schema)
