@@ -9,7 +9,6 @@ container that adds more text than boilerplate.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -45,7 +44,12 @@ BOILERPLATE = re.compile(
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Short blocks with these words are no part of an article's text.
 FINE_PRINT = re.compile(r"©|\bcopyright\b|\ball rights reserved\b|\bcookies\b", re.I)
+COMMENTS = re.compile(r"comment|disqus|cookie|consent", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that decide what the text inside them is.
+AROUND = frozenset("article main section header".split())
+#: An ancestor's share of a block's points at which passing them on ends.
+LEAST_SHARE = 1e-6
 SIBLING_SHARE = 0.2
 Block = tuple["Node", str, int]
 
@@ -57,11 +61,20 @@ class Node:
     parts: list = field(default_factory=list)  # text and nodes, in page order
     apart: bool = False
     score: float = 0.0
+    block: Node | None = None  # the nearest block element, itself included
+    within: frozenset = frozenset()  # which of AROUND it is or stands in
+    suspect: bool = False  # apart only by its class, id or role, or a form: both may wrap a whole page
+    size: int = 0  # characters of text inside
+    headline: bool = False  # holds a first-level heading
+    first: int = 0  # its text blocks are those from first up to end
+    end: int = 0
 
 
 def parse(html: str) -> Node:
     """The element tree; unclosed and stray tags are mended as browsers do in common cases."""
     root = node = Node("root", None)
+    root.block = root
+    nodes = [root]
     at = 0
     while m := TAG.search(html, at):
         if m.start() > at:
@@ -81,17 +94,32 @@ def parse(html: str) -> Node:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
-            node = _open(node, tag, m[4])
+            node = _open(node, tag, m[4], nodes)
     node.parts.append(html[at:])
+    _spare_wrappers(nodes)
     return root
 
 
-def _open(node: Node, tag: str, attributes: str) -> Node:
+def _spare_wrappers(nodes: list[Node]) -> None:
+    """Take back the mark of elements that hold most of the page's text, or the headline of an article.
+
+    A name like "right-sidebar" or "entry-header" then describes the layout and not the content.
+    """
+    for node in reversed(nodes):
+        node.size += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        node.headline |= node.tag == "h1"
+        if node.parent:
+            node.parent.size += node.size
+            node.parent.headline |= node.headline
+    for node in nodes:
+        if node.suspect and (2 * node.size > nodes[0].size or (node.headline and node.within & {"article", "main"})):
+            node.apart = False
+
+
+def _open(node: Node, tag: str, attributes: str, nodes: list[Node]) -> Node:
     """Add an element to the open one and return what is open then."""
     if tag in BLOCK:
-        up = node
-        while up.parent and up.tag not in BLOCK:
-            up = up.parent
+        up = node.block
         if up.tag == "p" or (up.tag[0] == "h" and up.tag[1:].isdigit() and tag[0] == "h" and tag[1:].isdigit()):
             node = up.parent
     closed, limit = CLOSES.get(tag, ("", ""))
@@ -102,8 +130,13 @@ def _open(node: Node, tag: str, attributes: str) -> Node:
         up = up.parent
     marks = " ".join(a or b or c for a, b, c in MARKS.findall(attributes)) if "=" in attributes else ""
     child = Node(tag, node)
-    child.apart = tag in APART or (tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(marks)))
+    child.block = child if tag in BLOCK else node.block
+    child.within = node.within | {tag} if tag in AROUND else node.within
+    marked = tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(marks))
+    child.apart = tag in APART or marked
+    child.suspect = child.apart and (tag == "form" or tag not in APART) and not COMMENTS.search(marks)
     node.parts.append(child)
+    nodes.append(child)
     return node if tag in VOID else child
 
 
@@ -136,6 +169,7 @@ def _blocks(top: Node) -> list[Block]:
             stack.pop()
             if node.tag in BLOCK or node is top:
                 flush(node)
+            node.end = len(found)
         elif isinstance(part, str):
             texts.append(part)
             linked += len(part) if in_link else 0
@@ -144,18 +178,14 @@ def _blocks(top: Node) -> list[Block]:
         elif not part.apart:
             if part.tag in BLOCK:
                 flush(owner)
+            part.first = len(found)
             stack.append((part, iter(part.parts), part if part.tag in BLOCK else owner, in_link or part.tag == "a"))
     return found
 
 
-def _in_page_header(owner: Node, best: Node) -> bool:
+def _in_page_header(owner: Node) -> bool:
     """Whether a block stands in a header that belongs to the page, not to a part of the article."""
-    header = False
-    for node in _upwards(owner):
-        if node is best or node.tag in ("article", "main", "section"):
-            return False
-        header = header or node.tag == "header"
-    return header
+    return owner.within == {"header"}
 
 
 def _whole_article(best: Node, blocks: list[Block]) -> Node:
@@ -169,19 +199,18 @@ def _whole_article(best: Node, blocks: list[Block]) -> Node:
     top = next((n for n in reversed(marked) if n.tag == "article"), marked[-1] if marked else best)
     if marked and top is marked[-1]:
         return top
-    held, poor = Counter(), Counter()
-    for owner, text, linked in blocks:
+    poor = [0]  # how many of the blocks so far are boilerplate
+    for at, (owner, text, linked) in enumerate(blocks):
         boilerplate = (
             (linked >= 0.5 * len(text) and owner.tag not in HEADINGS)
             or (len(text) < 200 and FINE_PRINT.search(text) is not None)
-            or _in_page_header(owner, best)
+            or (_in_page_header(owner) and not best.first <= at < best.end)
         )
-        for node in _upwards(owner):
-            held[id(node)] += 1
-            poor[id(node)] += boilerplate
+        poor.append(poor[-1] + boilerplate)
     while top.parent and not (marked and top is marked[-1]):
         up = top.parent
-        if 2 * (poor[id(up)] - poor[id(top)]) > held[id(up)] - held[id(top)]:
+        added = (up.end - up.first) - (top.end - top.first)
+        if 2 * (poor[up.end] - poor[up.first] - poor[top.end] + poor[top.first]) > added:
             break
         top = up
     return top
@@ -202,28 +231,28 @@ def extract_main_text(html: str | None) -> str:
     scored: list[Node] = []
     for owner, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
-        up, depth = owner.parent or owner, 1
-        while up:
+        up, share = owner.parent or owner, 1.0
+        while up and share > LEAST_SHARE:
             if not up.score:
                 scored.append(up)
-            up.score += points / depth
-            up, depth = up.parent, depth * 2 if depth < 2 else depth * 3
+            up.score += points * share
+            up, share = up.parent, share / (2 if share == 1 else 3)
     if not scored:
         return ""
     best = max(scored, key=lambda n: n.score)
     top = _whole_article(best, blocks)
-    kept = {id(top)}
+    kept = [top]
     for part in top.parent.parts if top.parent and top.tag not in ("body", "html") else ():
-        if isinstance(part, Node) and part.tag == top.tag and part.score >= SIBLING_SHARE * top.score:
-            kept.add(id(part))
+        if isinstance(part, Node) and part is not top and part.tag == top.tag and part.score >= SIBLING_SHARE * top.score and not part.apart:
+            kept.append(part)
 
-    def belongs(owner: Node, text: str, linked: int) -> bool:
-        around = list(_upwards(owner))
-        if not any(id(n) in kept for n in around) or _in_page_header(owner, best):
+    def belongs(at: int, owner: Node, text: str, linked: int) -> bool:
+        if _in_page_header(owner) and not best.first <= at < best.end:
             return False
-        return linked < 0.8 * len(text) or owner.tag == "p" or owner.tag in HEADINGS or any(n.tag == "article" for n in around)
+        return linked < 0.8 * len(text) or owner.tag == "p" or owner.tag in HEADINGS or "article" in owner.within
 
-    return "\n\n".join(text for owner, text, linked in blocks if belongs(owner, text, linked))
+    inside = sorted({at for node in kept for at in range(node.first, node.end)})
+    return "\n\n".join(blocks[at][1] for at in inside if belongs(at, *blocks[at]))
 
 
 def main_text_column(html: Column) -> Column:
