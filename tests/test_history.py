@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from candela.plans import ingest
+from candela.plans import ingest, repair
 
 HOUR = timedelta(hours=1)
 START = datetime(2024, 1, 1)
@@ -80,3 +80,36 @@ def test_older_candles_go_before_the_shuffle(spark, tables):
     top = [i for i, line in enumerate(plan.splitlines()) if "WindowGroupLimit" in line]
     shuffle = [i for i, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning(symbol" in line]
     assert len(top) == 2 and top[0] < shuffle[0] < top[1]
+
+
+def test_missing_values_come_from_copies_and_then_from_neighbours(spark):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    late = START + 6000 * HOUR
+    rows = [
+        _kline("AAA", 0, close="0", fetched=late, fetch_id=2), _kline("AAA", 0, close="7"), _kline("AAA", 0, close="n/a", fetch_id=3),
+        # Fetched before its close, so the copy's price was not final.
+        _kline("AAA", 1, close="", fetched=late), _kline("AAA", 1, close="8", fetched=START + 1.5 * HOUR),
+        _kline("AAA", 2, close="3"), _kline("AAA", 4, close=None),
+    ]
+    _write(spark, folder, "klines", rows, KLINES)
+    payload = "payload_id long, symbol string, interval string, requested_limit int, fetched_at timestamp, http_status int, body string"
+    _write(spark, folder, "kline_payloads", [(1, "AAA", "1h", 500, START, 429, "{}")], payload)
+    stage = [("data/raw/AAA_1h_raw.csv", 2, "2024-01-01 00:00:00+00:00,3,3,3,9,3,2024-01-01 00:59:59+00:00,3,3,3,3,0")]
+    _write(spark, folder, "stage_lines", stage, "path string, line_no int, line string")
+    found = {(r.open_time - START) / HOUR: r for r in repair.repaired_candles(spark, folder).collect()}
+    assert {h: (r.close, r.copied, r.estimated) for h, r in found.items()} == {0: (7.0, 1, 0), 1: (1.0, 0, 1), 2: (3.0, 0, 0), 4: (None, 0, 0)}
+
+
+def test_repair_changes_only_missing_values(spark, tables):
+    folder = f"{tables}/sf0.001"
+    before = {(r.symbol, r.interval, r.open_time): r for r in ingest.consolidated_candles(spark, folder).collect()}
+    after = repair.repaired_candles(spark, folder).collect()
+    assert len(after) == len(before) and sum(r.copied + r.estimated for r in after) > 0
+    for r in after:
+        old = before[r.symbol, r.interval, r.open_time]
+        gained = 0
+        for f in ("open", "high", "low", "close", "volume"):
+            missing = old[f] is None or (f != "volume" and old[f] == 0)
+            assert missing or r[f] == old[f]
+            gained += missing and r[f] is not None
+        assert gained == r.copied + r.estimated and r.source == old.source
