@@ -2,8 +2,7 @@
 
 Each constant is a standalone query over the dataset's tables registered as
 views under their own names (``klines`` ...). Tests run them and compare with
-the Spark jobs. Computed doubles are rounded to 6 decimals, as the jobs
-present them; ``+ 0.0`` turns a rounded ``-0.0`` into ``0.0``.
+the Spark jobs, doubles within a tolerance.
 
 EMAs are evaluated by a recursive CTE that walks every series one row at a
 time, which states the recurrences literally.
