@@ -4,9 +4,10 @@ Texts become templates: numbers, names and units are replaced by typed
 placeholders. Windows of template tokens are hash-joined with those of the
 benchmark, and the values behind the placeholders must map consistently from
 item to document, so that a re-parameterised question is still found while an
-accidental likeness is not. Windows of the lower-cased tokens themselves are
-joined as well: they find exact copies of any item, also of short ones and of
-those made of numbers and names.
+accidental likeness is not. A capitalised word that opens a sentence may be a
+name or not, so templates are made both ways. Windows of the lower-cased tokens
+themselves are joined as well: they find exact copies of any item, also of short
+ones and of those made of numbers and names.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.session import new_work_dir
 from candela.sources.tables import read_table
 
 TOKEN = re.compile(r"[0-9]+(?:[.,:/][0-9]+)*|[^\W\d_]+|[.!?\n]")
@@ -31,6 +33,8 @@ UNITS = frozenset(
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years dollar dollars cent cents euro euros percent degree degrees mph kph watt watts volt volts".split()
 )
+#: How a window was made: of templates with sentence openers as words or as names, or of the tokens themselves.
+OPENERS_AS_WORDS, OPENERS_AS_NAMES, EXACT = range(3)
 FILTER_BITS = 24
 CACHED_WORDS = 500_000
 
@@ -60,40 +64,54 @@ UNIT_CODES = np.array([_code(u) for u in sorted(UNITS)], dtype=np.int64).view(np
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<name>", "<unit>"))
 
 
-def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a text's lower-cased tokens, of its template tokens, and the value behind each placeholder (0 for plain tokens).
+def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Hashes of a text's lower-cased tokens, and its two templates.
 
-    A name is a capitalised word inside a sentence.
+    A template is the hashes of its tokens with the value behind each
+    placeholder (0 for plain tokens). Capitalised words are names; those that
+    open a sentence are words in the first template and names in the second.
     """
     words = (text or "").replace("\n", " \n ").split(" ")
     own = np.frombuffer(b"".join(map(codes.__getitem__, words)), dtype=np.uint64)
     kind = own & np.uint64(3)
     before = np.concatenate([[np.uint64(STOP)], kind[:-1]]) if len(own) else kind
-    slots = np.where((kind == CAPITAL) & (before != STOP), NAME_SLOT, np.uint64(0))
-    number = kind == NUMBER
+    capital, number = kind == CAPITAL, kind == NUMBER
+    slots = np.where(capital & (before != STOP), NAME_SLOT, np.uint64(0))
     if number.any():
         slots[number] = NUMBER_SLOT
         slots[(before == NUMBER) & np.isin(own, UNIT_CODES)] = UNIT_SLOT
     kept = kind != STOP
+    named = np.where(capital & (slots == 0), NAME_SLOT, slots)[kept]
     own, slots = own[kept] & ~np.uint64(3), slots[kept]
-    return own, np.where(slots > 0, slots, own), np.where(slots > 0, own, np.uint64(0))
+    return own, [(np.where(s > 0, s, own), np.where(s > 0, own, np.uint64(0))) for s in (slots, named)]
 
 
-def window_hashes(tokens: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """Hash of the window from each token on, as far as there are ``width`` tokens."""
+def window_hashes(tokens: np.ndarray, width: int, seed: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the window of ``width`` tokens from each of ``starts`` on, by default from each token that has as many."""
     n = max(len(tokens) - width + 1, 0)
-    rolled = np.full(n, seed, dtype=np.uint64)
-    for i in range(width):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + tokens[i : i + n]
+    rolled = np.full(n if starts is None else len(starts), seed, dtype=np.uint64)
+    for i in range(width if len(rolled) else 0):
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + (tokens[i : i + n] if starts is None else tokens[starts + i])
     rolled ^= rolled >> np.uint64(29)
     rolled *= np.uint64(0xBF58476D1CE4E5B9)
     return rolled ^ (rolled >> np.uint64(32))
 
 
-def half_plain(values: np.ndarray, width: int) -> np.ndarray:
-    """Starts of the windows in which at least half of the tokens are plain."""
-    plain = np.concatenate([[0], np.cumsum(values == 0)])
-    return np.flatnonzero(plain[width:] - plain[: max(len(plain) - width, 0)] >= (width + 1) // 2)
+def plain_before(values: np.ndarray) -> np.ndarray:
+    """Number of plain tokens before each place of a template, its end included."""
+    return np.concatenate([[0], np.cumsum(values == 0)])
+
+
+def half_plain(plain: np.ndarray, width: int) -> np.ndarray:
+    """Whether at least half of the tokens are plain, for each window."""
+    return plain[width:] - plain[: max(len(plain) - width, 0)] >= (width + 1) // 2
+
+
+def sparse_starts(plain: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Starts of windows of ``length`` that hold the plain tokens which their first ``width`` tokens lack."""
+    starts = np.flatnonzero(~half_plain(plain, width))
+    starts = starts[starts + length < len(plain)]
+    return starts[plain[starts + length] - plain[starts] >= (width + 1) // 2]
 
 
 def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +120,20 @@ def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & mask).astype(np.int64), (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def text_windows(texts: DataFrame, width: int, present: np.ndarray | None = None, short: Sequence[int] = ()) -> DataFrame:
-    """``(id, exact, window, start, length, values)`` for the windows of ``texts`` (``id, text``).
+def text_windows(
+    texts: DataFrame, width: int, present: np.ndarray | None = None, short: Sequence[int] = (), wide: Sequence[int] = ()
+) -> DataFrame:
+    """``(id, form, window, start, length, values)`` for the windows of ``texts`` (``id, text``).
 
-    Exact windows are made of the lower-cased tokens and have no ``values``, the
-    others of template tokens. A text shorter than ``width`` is one exact window.
+    Exact windows are made of the lower-cased tokens and have no ``values``; a
+    text shorter than ``width`` is one such window. Template windows need
+    ``width / 2`` plain tokens. Where ``width`` tokens hold fewer, as among
+    numbers and names, the window is twice as long, or as long as the text.
 
     With ``present``, a packed bit filter of wanted hashes, only windows in the
     filter are returned, all of them. Exact windows then also have the lengths
-    ``short``, each content once a text.
+    ``short``, each content once a text, and the longer template windows the
+    lengths ``wide``. A window that is the same in both templates comes once.
     """
 
     def wanted(hashes: np.ndarray) -> np.ndarray:
@@ -119,35 +142,50 @@ def text_windows(texts: DataFrame, width: int, present: np.ndarray | None = None
         a, b = _filter_places(hashes)
         return np.flatnonzero((present[a >> 3] >> (a & 7)) & (present[b >> 3] >> (b & 7)) & 1)
 
+    def template_windows(form: int, template: np.ndarray, values: np.ndarray, other: np.ndarray | None) -> Iterator[tuple]:
+        """Form, length, hashes, starts and values of the wanted windows; ``other`` holds hashes that need no repeating."""
+        plain, hashes = plain_before(values), window_hashes(template, width, 0)
+        full = half_plain(plain, width)
+        found = [(width, np.flatnonzero(full if other is None else full & (hashes != other)))]
+        if not full.all():
+            lengths = wide if present is not None else {min(2 * width, len(template))} - {width}
+            found += [(length, sparse_starts(plain, width, length)) for length in lengths]
+        for length, starts in found:
+            own = hashes[starts] if length == width else window_hashes(template, length, 0, starts)
+            rows = wanted(own)
+            if len(rows):
+                yield form, length, own[rows], starts[rows], [values[s : s + length].view(np.int64) for s in starts[rows]]
+
+    def exact_windows(own: np.ndarray) -> Iterator[tuple]:
+        for length in (width, *short) if present is not None or len(own) >= width else (len(own),) if len(own) else ():
+            found = window_hashes(own, length, 1)
+            rows = wanted(found)
+            if length < width:
+                rows = rows[np.unique(found[rows], return_index=True)[1]]
+            if len(rows):
+                yield EXACT, length, found[rows], rows, [own[:0].view(np.int64)] * len(rows)
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
             parts = []
             for id_, text in zip(batch["id"], batch["text"]):
-                own, template, values = template_tokens(text, codes)
-                at = half_plain(values, width)
-                found = window_hashes(template, width, 0)[at]
-                rows = wanted(found)
-                if len(rows):
-                    parts.append((id_, False, width, found[rows], at[rows], [values[s : s + width].view(np.int64) for s in at[rows]]))
-                for length in (width, *short) if present is not None or len(own) >= width else (len(own),) if len(own) else ():
-                    found = window_hashes(own, length, 1)
-                    rows = wanted(found)
-                    if length < width:
-                        rows = rows[np.unique(found[rows], return_index=True)[1]]
-                    if len(rows):
-                        parts.append((id_, True, length, found[rows], rows, [values[:0].view(np.int64)] * len(rows)))
+                own, (words, names) = template_tokens(text, codes)
+                seen = None if present is None else window_hashes(words[0], width, 0)
+                parts += [(id_, *p) for p in template_windows(OPENERS_AS_WORDS, *words, None)]
+                parts += [(id_, *p) for p in template_windows(OPENERS_AS_NAMES, *names, seen)]
+                parts += [(id_, *p) for p in exact_windows(own)]
             if len(codes) > CACHED_WORDS:
                 codes.clear()
             if parts:
-                ids, exact, lengths, hashes, starts, slots = zip(*parts)
+                ids, forms, lengths, hashes, starts, slots = zip(*parts)
                 sizes = list(map(len, hashes))
                 yield pd.DataFrame({
-                    "id": np.repeat(ids, sizes), "exact": np.repeat(exact, sizes), "window": np.concatenate(hashes).view(np.int64),
+                    "id": np.repeat(ids, sizes), "form": np.repeat(forms, sizes), "window": np.concatenate(hashes).view(np.int64),
                     "start": np.concatenate(starts), "length": np.repeat(lengths, sizes), "values": [v for part in slots for v in part],
                 })
 
-    return texts.mapInPandas(windows, "id long, exact boolean, window long, start int, length int, values array<long>")
+    return texts.mapInPandas(windows, "id long, form int, window long, start int, length int, values array<long>")
 
 
 def _bit_filter(windows: DataFrame) -> np.ndarray:
@@ -174,21 +212,26 @@ def benchmark_leaks(
     counts as leaked if exact windows, or template windows with consistent
     placeholder values, cover at least ``min_coverage`` of the tokens that such
     windows can cover. An item with fewer than ``width`` tokens must occur as a
-    whole. Texts without words and numbers match nothing. Repeated rows of a document or
+    whole, and one with fewer than ``width / 2`` words beside its numbers and
+    names is found only as an exact copy. Texts without words and numbers match nothing. Repeated rows of a document or
     an item give one result row. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
-    wanted = text_windows(items, width).persist()
-    short = [r.length for r in wanted.where(F.col("length") < width).select("length").distinct().collect()]
-    known = text_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), width, _bit_filter(wanted), short)
-    sizes = wanted.groupBy(F.col("id").alias("item_id"), "exact").agg(F.max(F.col("start") + F.col("length")).alias("item_tokens"))
+    path = new_work_dir(docs.sparkSession, "benchmark_windows")
+    text_windows(items, width).write.parquet(path)
+    wanted = docs.sparkSession.read.parquet(path)
+    lengths = wanted.where(F.col("length") != width).select("length", (F.col("form") == EXACT).alias("exact")).distinct().collect()
+    short, wide = ([r.length for r in lengths if r.exact == exact] for exact in (True, False))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    known = text_windows(texts, width, _bit_filter(wanted), short, wide)
+    sizes = wanted.groupBy(F.col("id").alias("item_id"), "form").agg(F.max(F.col("start") + F.col("length")).alias("item_tokens"))
     met = known.select(F.col("id").alias("doc_id"), "window", "start", F.col("values").alias("doc_values")).join(
-        wanted.select(F.col("id").alias("item_id"), "exact", "window", F.col("start").alias("at"), "length", "values").distinct(), "window"
+        wanted.select(F.col("id").alias("item_id"), "form", "window", F.col("start").alias("at"), "length", "values").distinct(), "window"
     )
     pair = F.transform(
         F.arrays_zip("values", "doc_values"), lambda v: F.struct(v["values"].alias("item"), v["doc_values"].alias("doc"))
     )
-    aligned = met.groupBy("doc_id", "item_id", "exact", "length", (F.col("start") - F.col("at")).alias("shift")).agg(
+    aligned = met.groupBy("doc_id", "item_id", "form", "length", (F.col("start") - F.col("at")).alias("shift")).agg(
         F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(pair))).alias("slots")
     )
     slots = F.filter("slots", lambda s: s["item"] != 0)
@@ -196,10 +239,10 @@ def benchmark_leaks(
     covered = F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, a + F.col("length") - 1))))
     found = (
         aligned.where(consistent)
-        .select("doc_id", "item_id", "exact", F.explode(covered).alias("token"))
-        .groupBy("doc_id", "item_id", "exact")
+        .select("doc_id", "item_id", "form", F.explode(covered).alias("token"))
+        .groupBy("doc_id", "item_id", "form")
         .agg(F.count_distinct("token").alias("covered_tokens"))
-        .join(sizes, ["item_id", "exact"])
+        .join(sizes, ["item_id", "form"])
         .withColumn("coverage", F.col("covered_tokens") / F.col("item_tokens"))
         .where(F.col("coverage") >= min_coverage)
     )

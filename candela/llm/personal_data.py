@@ -87,36 +87,34 @@ DOT = re.compile(r"\s\.\s|\.|\s?[\[(]\s?(?:dot|\.)\s?[\])]\s?", re.I)
 Segment = tuple[int, int, str, tuple[str, ...]]
 
 
-def _features(text: str, start: int, end: int) -> tuple[str, tuple[str, ...]] | None:
-    """The only kind a span can have, with the features of the whole span; None if it can have none."""
+def _features(text: str, start: int, end: int) -> dict[str, tuple[str, ...]]:
+    """The kinds a span can have, each with the features of the whole span; the model chooses among them."""
     span = text[start:end]
     digits = re.findall("[0-9]+", span)
     n = sum(map(len, digits))
-    features = ["bias"]
+    kinds: dict[str, list[str]] = {}
     if AT.search(span):
         name, _, host = AT.sub("@", span).partition("@")
         host = DOT.sub(".", host)
         if not re.fullmatch(r"[A-Za-z0-9._%+-]+", name) or not re.fullmatch(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", host):
-            return None
-        kind = "email"
-        features += ["letter end" if host.rsplit(".", 1)[1].isalpha() else "digit end", f"host parts {min(host.count('.'), 4)}"]
+            return {}
+        kinds["email"] = ["letter end" if host.rsplit(".", 1)[1].isalpha() else "digit end", f"host parts {min(host.count('.'), 4)}"]
     elif n < 4 or LETTER.search(span):
-        return None
-    elif len(digits) == 4 and max(map(len, digits)) <= 3 and re.fullmatch(r"[0-9.\[\]() ]+", span) and DOT.sub(".", span).count(".") == 3:
-        kind = "ip"
-        features.append("octets" if all(map(_octet, digits)) else "no octets")
-    elif n >= 12:
-        kind = "card"
-        features += ["luhn" if passes_luhn("".join(digits)) else "no luhn", f"groups {'-'.join(str(len(d)) for d in digits)}"]
-    elif 9 <= n:
-        kind = "phone"
-        shape = "-".join(str(len(d)) for d in digits)
-        features += [f"groups {shape}", f"opens {span[0] if not span[0].isdigit() else 'digit'}", f"joined by {''.join(sorted(set(re.sub('[0-9]', '', span))))}"]
+        return {}
     else:
-        return None
+        shape = "-".join(str(len(d)) for d in digits)
+        if len(digits) == 4 and max(map(len, digits)) <= 3 and re.fullmatch(r"[0-9.\[\]() ]+", span) and DOT.sub(".", span).count(".") == 3:
+            kinds["ip"] = ["octets" if all(map(_octet, digits)) else "no octets"]
+        if 12 <= n:
+            kinds["card"] = ["luhn" if passes_luhn("".join(digits)) else "no luhn", f"groups {shape}"]
+        if 9 <= n <= 15:
+            opens = span[0] if not span[0].isdigit() else "00" if span.startswith("00") else "digit"
+            kinds["phone"] = [f"opens {opens}", f"joined by {''.join(sorted(set(re.sub('[0-9]', '', span))))}"]
+            kinds["phone"].append(f"{len(digits)} groups, {opens}" if n > 11 else f"groups {shape}")
+    sides = ["bias"]
     for side, c in (("before", text[start - 1 : start]), ("after", text[end : end + 1])):
-        features.append(f"{side} {'letter' if c.isalpha() else 'digit' if c.isdigit() else 'space' if not c or c.isspace() else 'sign'}")
-    return kind, tuple(f"{kind} {f}" for f in features)
+        sides.append(f"{side} {'letter' if c.isalpha() else 'digit' if c.isdigit() else 'space' if not c or c.isspace() else 'sign'}")
+    return {kind: tuple(f"{kind} {f}" for f in (*own, *sides)) for kind, own in kinds.items()}
 
 
 def _segments(text: str, tokens: list[re.Match]) -> list[list[Segment]]:
@@ -126,8 +124,8 @@ def _segments(text: str, tokens: list[re.Match]) -> list[list[Segment]]:
         if first[0].isspace() or first[0] in ".,;:-)]/":
             continue
         for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1):
-            if tokens[j - 1][0].isalnum() and (found := _features(text, first.start(), tokens[j - 1].end())):
-                ending[j].append((i, j, *found))
+            if tokens[j - 1][0].isalnum():
+                ending[j] += [(i, j, *found) for found in _features(text, first.start(), tokens[j - 1].end()).items()]
     return ending
 
 
@@ -209,6 +207,11 @@ def notation_examples(n: int, seed: int) -> list[tuple[str, set[Span]]]:
         a, b, c = f"{rng.randint(2, 9)}{digits(2)}", digits(3), digits(4)
         return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}"])
 
+    def foreign_phone() -> str:
+        country, area = f"00{rng.randint(20, 99)}", f"{rng.randint(2, 9)}{digits(rng.randint(1, 2))}"
+        sign = rng.choice(" -")
+        return sign.join([country, rng.choice([f"({area})", area]), digits(rng.randint(3, 4)), digits(4)])
+
     none = [
         lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)} {rng.randint(10, 23)}:{rng.randint(10, 59)}",
         lambda: digits(rng.randint(7, 20)),
@@ -221,7 +224,7 @@ def notation_examples(n: int, seed: int) -> list[tuple[str, set[Span]]]:
     ]
     made = []
     for _ in range(n):
-        kind, make = rng.choice([("email", email), ("ip", ip), ("card", grouped_card), ("phone", phone), *[("", f) for f in none]])
+        kind, make = rng.choice([("email", email), ("ip", ip), ("card", grouped_card), ("phone", phone), ("phone", foreign_phone), *[("", f) for f in none]])
         before, own, after = f"{word()} {word()}{rng.choice([' ', ': ', ' '])}", make(), rng.choice([" ", ". ", ", ", ""])
         text = f"{before}{own}{after}{word() if after else ''}"
         made.append((text, {(len(before), len(before) + len(own), kind)} if kind else set()))

@@ -9,6 +9,7 @@ Weights, exceptions and the final calibration are learned from labelled rows.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -35,6 +36,8 @@ SEED_WEIGHT = 3.0
 #: Phrases in which a lexicon term is harmless.
 SEED_EXCEPTIONS = ("trash can", "class clown", "clown fish", "stupid me", "sore loser", "idiot proof")
 STEM_LENGTHS = (4, 5, 6)
+REST_OF_WORD = re.compile(r"[^\W_]*")
+NEXT_WORD = re.compile(r"\s*(\S*)")
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,16 @@ def _places(text: str, sign: str) -> Iterator[int]:
         at = text.find(sign, at + 1)
 
 
+def _word_before(text: str, at: int) -> str:
+    """The last word that ends before ``at``."""
+    while at and text[at - 1].isspace():
+        at -= 1
+    start = at
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return text[start:at]
+
+
 class Matcher:
     """The lexicon as an automaton; built once per task."""
 
@@ -82,10 +95,11 @@ class Matcher:
         if model.terms:
             self.automaton.make_automaton()
 
-    def hits(self, folded: str) -> Iterator[tuple[str, float, str, str]]:
-        """Term, weight, and the words before and after, for each match that starts (and, unless a stem, ends) a word.
+    def hits(self, folded: str) -> Iterator[tuple[float, set[str]]]:
+        """Weight and the two-word phrases around it, for each match that starts (and, unless a stem, ends) a word.
 
-        A word takes the weight of one stem at most.
+        A word takes the weight of one stem at most. The phrases of a stem hold
+        the whole word, and also the stem alone.
         """
         if not self.model.terms:
             return
@@ -97,15 +111,16 @@ class Matcher:
             if not is_stem and end + 1 < len(folded) and folded[end + 1].isalnum():
                 continue
             last = start
-            before = folded[max(0, start - 40) : start].split()
-            after = folded[end + 1 : end + 41].split()
-            yield term, weight, before[-1] if before else "", after[0].strip(".,!?") if after else ""
+            stop = REST_OF_WORD.match(folded, end + 1).end()
+            after = NEXT_WORD.match(folded, stop)[1].strip(".,!?")
+            before = _word_before(folded, start)
+            yield weight, {p for word in {term, folded[start:stop]} for p in (f"{before} {word}", f"{word} {after}")}
 
     def features(self, text: str | None) -> tuple[float, float, int]:
         """Summed weight (log), weight per hundred words (log) and the number of hits."""
         total, n = 0.0, 0
-        for term, weight, before, after in self.hits(fold(text or "")):
-            if f"{before} {term}" in self.model.exceptions or f"{term} {after}" in self.model.exceptions:
+        for weight, phrases in self.hits(fold(text or "")):
+            if phrases & self.model.exceptions:
                 continue
             total += weight
             n += 1
@@ -167,15 +182,15 @@ def _fit_exceptions(labelled: DataFrame, terms: dict[str, float]) -> frozenset[s
     """Two-word phrases around a lexicon term that mostly stand in clean documents."""
     base = ToxicityModel(terms, frozenset())
 
-    def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher, seen = Matcher(base), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                found = {p for t, _, before, after in matcher.hits(fold(text or "")) for p in (f"{before} {t}", f"{t} {after}")}
+                found = {p for _, phrases in matcher.hits(fold(text or "")) for p in phrases}
                 seen.update((p, int(label)) for p in found)
         yield pd.DataFrame([(p, y, n) for (p, y), n in seen.items()], columns=["phrase", "label", "n"])
 
-    counts = labelled.mapInPandas(phrases, "phrase string, label int, n long").groupBy("phrase").agg(
+    counts = labelled.mapInPandas(count_phrases, "phrase string, label int, n long").groupBy("phrase").agg(
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"), F.sum("n").alias("n")
     )
     return frozenset(r.phrase for r in counts.where("clean >= 5 and clean >= 0.9 * n").collect())

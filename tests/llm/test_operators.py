@@ -305,3 +305,56 @@ def test_neighbours_reach_recall(spark):
         hits += len(set(own.vec_id) & set(np.lexsort((np.arange(3000), far))[:10]))
     assert hits >= 0.9 * 300 and found.query_id.nunique() == 30
     assert nearest.nearest_neighbours(empty(table), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_leaks_with_names_that_open_sentences(spark):
+    """Questions are made up for the test; each copy has other names and numbers."""
+    items = [
+        ("Anna has 12 apples. Ben has 7 pears. Who has more fruit?", "Carla has 15 apples. Emil has 9 pears. Who has more fruit?"),
+        ("Anna has 12 apples. Ben has 7 pears. Who has fewer?", "After lunch Carla has 15 apples. Emil has 9 pears. who has fewer?"),
+        ("Add 12 and 7 and 19 and 4 and 88, then take 3 from 12", "Add 13 and 6 and 21 and 5 and 90, then take 2 from 13"),
+        ("Rooms 12, 14, 16, 18, 20, 22 and 24 cost 90, 80, 70, 60 each", "Rooms 11, 13, 15, 17, 19, 21 and 23 cost 95, 85, 75, 65 each"),
+    ]
+    rng = random.Random(21)
+    texts = [f"{prose(rng, 40)}. {copy} {prose(rng, 40)}" for _, copy in items] + ["Dora has 3 cats. Ivan has 4 dogs. Who has more time?"]
+    benchmark = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert {(i, i) for i in range(len(items))} <= found and not {d for d, _ in found} & {len(items)}
+
+
+def test_leaks_of_random_questions_equal_a_slot_by_slot_comparison(spark):
+    """Questions are made up for the test: words with names and numbers, which copies replace one for one or mix up."""
+    rng = random.Random(22)
+    names = ["Anna", "Ben", "Clara", "Dora", "Emil", "Frida"]
+    items, texts, expected = [], [], set()
+    for i in range(40):
+        words = [rng.choice(WORDS) for _ in range(24)]
+        for at in rng.sample(range(24), 8):
+            words[at] = rng.choice([*names, *"23456789"])
+        items.append((i, " ".join(words)))
+        values = sorted({w for w in words if not w.islower()})
+        other = {v: rng.choice(["Gustav", "Hanna", "Ivan"]) if v.isalpha() else str(rng.randint(100, 999)) for v in values}
+        if i % 2:
+            texts.append(" ".join(other.get(w, w) for w in words))
+            expected.add((i, i))
+        else:
+            texts.append(" ".join(reversed(words)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
+def test_exceptions_hold_for_words_found_by_their_stem():
+    """Terms and phrases are made up for the test."""
+    matcher = toxicity.Matcher(toxicity.ToxicityModel({"clow*": 3.0}, frozenset({"clown fish", "circus clowns"})))
+    assert matcher.score("a clown fish swims")[1] == matcher.score("the circus" + " " * 60 + "clowns, all")[1] == 0
+    assert matcher.score("you clown")[1] == matcher.score("clowns fish")[1] == 1
+
+
+def test_kinds_compete_for_one_span():
+    """Numbers are made up for the test."""
+    model = personal_data.train_segment_model()
+    for text, kind in (("0044 (20) 7946 0958", "phone"), ("4111.1111.1111.1111", "card"), ("0049-30-1234-5678", "phone")):
+        whole = f"call {text} today"
+        assert personal_data.personal_spans(whole, model)[1] == [(5, 5 + len(text), kind)]
+    assert personal_data.personal_spans("on 2023-04-12 14:30 we met", model)[1] == []
