@@ -257,6 +257,12 @@ def held_out_column(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
+    """A model fitted on the documents that have a label and are not held out."""
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    return train_toxicity(labelled.where(~held_out_column(F.col("doc_id"))).withColumnRenamed("doc_id", "id"), max_rows)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
     """``doc_id, held_out, score, predicted, hits`` for every row of ``docs``.
 
@@ -265,13 +271,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000)
     are scored alike; a label row without document, or with a null label, is
     not used. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    train = (
-        docs.select("doc_id", "text")
-        .join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
-        .where(~held_out_column(F.col("doc_id")))
-        .withColumnRenamed("doc_id", "id")
-    )
-    model = train_toxicity(train, max_rows)
+    model = train_on_labels(docs, labels, max_rows)
     found = docs.select("doc_id", toxicity_column(model, F.col("text")).alias("t"))
     return found.select(
         "doc_id",
