@@ -35,6 +35,7 @@ UNITS = frozenset(
 )
 #: How a window was made: of templates with sentence openers as words or as names, or of the tokens themselves.
 OPENERS_AS_WORDS, OPENERS_AS_NAMES, EXACT = range(3)
+HASH_BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 24
 CACHED_WORDS = 500_000
 
@@ -79,22 +80,30 @@ def template_tokens(text: str | None, codes: dict[str, bytes]) -> tuple[np.ndarr
     slots = np.where(capital & (before != STOP), NAME_SLOT, np.uint64(0))
     if number.any():
         slots[number] = NUMBER_SLOT
-        slots[(before == NUMBER) & np.isin(own, UNIT_CODES)] = UNIT_SLOT
+        after = np.flatnonzero(before == NUMBER)
+        slots[after[np.isin(own[after], UNIT_CODES)]] = UNIT_SLOT
     kept = kind != STOP
     named = np.where(capital & (slots == 0), NAME_SLOT, slots)[kept]
     own, slots = own[kept] & ~np.uint64(3), slots[kept]
     return own, [(np.where(s > 0, s, own), np.where(s > 0, own, np.uint64(0))) for s in (slots, named)]
 
 
-def window_hashes(tokens: np.ndarray, width: int, seed: int, starts: np.ndarray | None = None) -> np.ndarray:
-    """Hash of the window of ``width`` tokens from each of ``starts`` on, by default from each token that has as many."""
-    n = max(len(tokens) - width + 1, 0)
-    rolled = np.full(n if starts is None else len(starts), seed, dtype=np.uint64)
-    for i in range(width if len(rolled) else 0):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + (tokens[i : i + n] if starts is None else tokens[starts + i])
-    rolled ^= rolled >> np.uint64(29)
-    rolled *= np.uint64(0xBF58476D1CE4E5B9)
-    return rolled ^ (rolled >> np.uint64(32))
+def _polynomials(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Each window's tokens as the digits of one number, put together from windows of half the width."""
+    if width == 1:
+        return tokens
+    n, half = max(len(tokens) - width + 1, 0), width // 2
+    parts = _polynomials(tokens, half)
+    joined = parts[:n] * np.uint64(pow(HASH_BASE, half, 1 << 64)) + parts[half : half + n]
+    return joined * np.uint64(HASH_BASE) + tokens[width - 1 :] if width % 2 else joined
+
+
+def window_hashes(tokens: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Hash of the window from each token on, as far as there are ``width`` tokens."""
+    hashes = _polynomials(tokens, width) + np.uint64(seed)
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(32))
 
 
 def plain_before(values: np.ndarray) -> np.ndarray:
@@ -142,19 +151,21 @@ def text_windows(
         a, b = _filter_places(hashes)
         return np.flatnonzero((present[a >> 3] >> (a & 7)) & (present[b >> 3] >> (b & 7)) & 1)
 
-    def template_windows(form: int, template: np.ndarray, values: np.ndarray, other: np.ndarray | None) -> Iterator[tuple]:
-        """Form, length, hashes, starts and values of the wanted windows; ``other`` holds hashes that need no repeating."""
-        plain, hashes = plain_before(values), window_hashes(template, width, 0)
-        full = half_plain(plain, width)
-        found = [(width, np.flatnonzero(full if other is None else full & (hashes != other)))]
-        if not full.all():
-            lengths = wide if present is not None else {min(2 * width, len(template))} - {width}
-            found += [(length, sparse_starts(plain, width, length)) for length in lengths]
-        for length, starts in found:
-            own = hashes[starts] if length == width else window_hashes(template, length, 0, starts)
-            rows = wanted(own)
-            if len(rows):
-                yield form, length, own[rows], starts[rows], [values[s : s + length].view(np.int64) for s in starts[rows]]
+    def template_windows(templates: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+        """Form, length, hashes, starts and values of the wanted windows."""
+        first = None
+        for form, (template, values) in enumerate(templates):
+            plain, hashes = plain_before(values), window_hashes(template, width, 0)
+            full = half_plain(plain, width)
+            found = [(width, np.flatnonzero(full if first is None else full & (hashes != first)), hashes)]
+            if not full.all():
+                for length in wide if present is not None else {min(2 * width, len(template))} - {width}:
+                    found.append((length, sparse_starts(plain, width, length), window_hashes(template, length, 0)))
+            for length, starts, own in found:
+                starts = starts[wanted(own[starts])]
+                if len(starts):
+                    yield form, length, own[starts], starts, [values[s : s + length].view(np.int64) for s in starts]
+            first = hashes if present is not None else None
 
     def exact_windows(own: np.ndarray) -> Iterator[tuple]:
         for length in (width, *short) if present is not None or len(own) >= width else (len(own),) if len(own) else ():
@@ -170,11 +181,8 @@ def text_windows(
         for batch in batches:
             parts = []
             for id_, text in zip(batch["id"], batch["text"]):
-                own, (words, names) = template_tokens(text, codes)
-                seen = None if present is None else window_hashes(words[0], width, 0)
-                parts += [(id_, *p) for p in template_windows(OPENERS_AS_WORDS, *words, None)]
-                parts += [(id_, *p) for p in template_windows(OPENERS_AS_NAMES, *names, seen)]
-                parts += [(id_, *p) for p in exact_windows(own)]
+                own, templates = template_tokens(text, codes)
+                parts += [(id_, *p) for p in (*template_windows(templates), *exact_windows(own))]
             if len(codes) > CACHED_WORDS:
                 codes.clear()
             if parts:
