@@ -132,13 +132,13 @@ class _Grower:
         return Ensemble(np.array(self.roots), feature, threshold, left, right, np.array(self.values), classes)
 
 
-def fit_forest(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trees: int = 200) -> Ensemble:
-    """Random forest: bootstrapped rows, the root of the feature count tried per split, no depth limit, Gini impurity."""
+def fit_forest(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trees: int = 200, max_depth: int = Growth.max_depth) -> Ensemble:
+    """Random forest: bootstrapped rows, the root of the feature count tried per split, Gini impurity."""
     rng = np.random.default_rng(SEED)
     classes, own = np.unique(y, return_inverse=True)
     hot = np.eye(len(classes))[own]
     grower = _Grower(x)
-    growth = Growth(tried=max(1, int(np.sqrt(x.shape[1]))))
+    growth = Growth(max_depth=max_depth, tried=max(1, int(np.sqrt(x.shape[1]))))
     for _ in range(trees):
         drawn = np.bincount(rng.integers(0, len(x), len(x)), minlength=len(x)) * weight
         grower.grow(hot * drawn[:, None], drawn, growth, lambda g, h: g / h / trees, rng)

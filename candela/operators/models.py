@@ -9,6 +9,9 @@ Three model slots keep their historical names, which appear in output columns:
 * ``lgbm`` - the same loss and rounds, grown leaf by leaf to 31 leaves of at
   least 20 rows, learning rate 0.1.
 
+``rf_shallow`` (depth 5), ``xgb_shallow`` (depth 3) and ``lgbm_slow`` (rate
+0.03) are the same with one other setting, for choosing among them.
+
 A bundle is the rows of one series in the bundle store: a row per slot with
 its trees, scaler statistics and ordered feature list. Fits and scores are
 groups of Spark jobs, so nothing about a series passes through the driver.
@@ -46,12 +49,12 @@ MODEL_SCHEMA = f"symbol string, interval string, slot string, {TREE_SCHEMA}"
 
 
 def fit_slot(slot: str, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Ensemble:
-    if slot == "rf":
-        return fit_forest(x, y, weight)
-    if slot == "xgb":
-        return fit_boosted(x, y, Growth(max_depth=6, min_weight=1.0, ridge=1.0), rate=0.3)
-    if slot == "lgbm":
-        return fit_boosted(x, y, Growth(max_leaves=31, min_rows=20, min_weight=1e-3), rate=0.1)
+    if slot in ("rf", "rf_shallow"):
+        return fit_forest(x, y, weight, max_depth=5 if slot == "rf_shallow" else Growth.max_depth)
+    if slot in ("xgb", "xgb_shallow"):
+        return fit_boosted(x, y, Growth(max_depth=3 if slot == "xgb_shallow" else 6, min_weight=1.0, ridge=1.0), rate=0.3)
+    if slot in ("lgbm", "lgbm_slow"):
+        return fit_boosted(x, y, Growth(max_leaves=31, min_rows=20, min_weight=1e-3), rate=0.03 if slot == "lgbm_slow" else 0.1)
     raise ValueError(f"unknown model slot: {slot}")
 
 
@@ -71,9 +74,13 @@ def standard_vector(features: Sequence[str]) -> Column:
     return F.array(*[(F.col(f).cast("double") - F.col("mean")[i]) / F.col("scale")[i] for i, f in enumerate(features)])
 
 
-def fit_bundles(rows: DataFrame, features: Sequence[str], slots: Sequence[str] = MODEL_SLOTS, max_rows: int = MAX_FIT_ROWS) -> DataFrame:
+def fit_bundles(
+    rows: DataFrame, features: Sequence[str], slots: Sequence[str] = MODEL_SLOTS, max_rows: int = MAX_FIT_ROWS, only: DataFrame | None = None
+) -> DataFrame:
     """The bundle table for labeled ``rows`` with their ``split``: a row per series and slot.
 
+    ``only`` (a series key and ``slot``) limits the fits to the models it lists.
+
     Each model is one group of the job. Of a series with more than about
     ``max_rows`` training rows, an even share chosen by a hash of the time is
     used to fit; statistics and class weights always cover all training rows.
@@ -92,6 +99,9 @@ def fit_bundles(rows: DataFrame, features: Sequence[str], slots: Sequence[str] =
         .withColumn("slot", F.explode(F.array(*map(F.lit, slots))))
     )
 
+    if only is not None:
+        train = train.join(only, [*SERIES_KEY, "slot"], "left_semi")
+
     def fit(key: tuple[str, str, str], part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("open_time")
         model = fit_slot(key[2], np.stack(part["x"]), part["label"].to_numpy(dtype=np.int64), part["weight"].to_numpy())
@@ -148,7 +158,8 @@ def scoring_blocks(rows: DataFrame, keep: Sequence[str], block_rows: int) -> tup
 
 
 def score_rows(
-    rows: DataFrame, bundles: DataFrame, features: Sequence[str], keep: Sequence[str], block_rows: int = SCORED_ROWS
+    rows: DataFrame, bundles: DataFrame, features: Sequence[str], keep: Sequence[str], block_rows: int = SCORED_ROWS,
+    slots: Sequence[str] = MODEL_SLOTS,
 ) -> DataFrame:
     """``keep`` and a ``pred_<slot>`` per slot, for the rows whose series has a bundle.
 
@@ -159,13 +170,13 @@ def score_rows(
     """
     vector = F.array(*[F.col(f).cast("double") for f in features])
     ready = rows.select(*dict.fromkeys([*SERIES_KEY, *keep]), vector.alias("x"))
-    schema = T.StructType([*[ready.schema[c] for c in keep], *[T.StructField(f"pred_{s}", T.IntegerType()) for s in MODEL_SLOTS]])
+    schema = T.StructType([*[ready.schema[c] for c in keep], *[T.StructField(f"pred_{s}", T.IntegerType()) for s in slots]])
 
     def score(part: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         found = part[list(keep)].copy() if len(models) else part[list(keep)].iloc[:0].copy()
         x = np.stack(part["x"]).astype(float) if len(found) else np.zeros((0, len(features)))
         by_slot = {m.slot: m for m in models.itertuples()}
-        for slot in MODEL_SLOTS:
+        for slot in slots:
             if (m := by_slot.get(slot)) is None or not len(found):
                 found[f"pred_{slot}"] = pd.Series([None] * len(found), index=found.index, dtype="Int32")
                 continue
