@@ -2,7 +2,9 @@
 
 import re
 
+from candela.functions.windows import deal_series
 from candela.plans.features import feature_rows
+from candela.schemas import SERIES_KEY
 from candela.sources.klines import candles
 from candela.sources.tables import read_table
 
@@ -30,3 +32,12 @@ def test_scan_prunes_columns(spark, tables):
     plan = _plan(candles(landed, ("close",)).select("symbol", "interval", "open_time", "close"))
     scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "quote_asset_volume" not in scanned and "taker_buy" not in scanned and "high" not in scanned
+
+
+def test_series_tasks_grow_in_number_with_the_rows(spark, tables):
+    merged = candles(read_table(spark, f"{tables}/sf0.001", "klines"))
+    dealt = feature_rows(deal_series(merged, SERIES_KEY, rows=1_300, task_rows=100))
+    assert len(re.findall(r"Exchange (\w+)\(", _plan(dealt))) == 2
+    assert dealt.rdd.getNumPartitions() == 13
+    assert dealt.exceptAll(feature_rows(merged)).count() == 0 and dealt.count() == feature_rows(merged).count()
+    assert deal_series(merged, SERIES_KEY, rows=1_300) is merged
