@@ -73,7 +73,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def text_sketches(docs: DataFrame, shingle: int) -> DataFrame:
-    """``id, row, n, digest, signature, shingles`` for every row of ``docs`` (``id, text``)."""
+    """``id, row, n, digest, signature, text`` for every row of ``docs`` (``id, text``).
+
+    The text goes along, not its set: 8 random bytes a shingle do not compress.
+    """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _WordHashes()
@@ -81,16 +84,15 @@ def text_sketches(docs: DataFrame, shingle: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 own = shingle_set(text, shingle, words)
-                data = own.tobytes()
-                rows.append((len(own), xxhash.xxh3_128_digest(data), signature(own).tobytes() if len(own) else None, data))
+                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), signature(own).tobytes() if len(own) else None, text))
             if len(words) > CACHED_WORDS:
                 words.clear()
-            found = pd.DataFrame(rows, columns=["n", "digest", "signature", "shingles"])
+            found = pd.DataFrame(rows, columns=["n", "digest", "signature", "text"])
             yield pd.concat([batch[["id", "row"]].reset_index(drop=True), found], axis=1)
 
     rows = docs.select("id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(sketch, f"id {id_type}, row long, n long, digest binary, signature binary, shingles binary")
+    return rows.mapInPandas(sketch, f"id {id_type}, row long, n long, digest binary, signature binary, text binary")
 
 
 def least_matches(threshold: float, miss: float = MISS_PROBABILITY) -> list[int]:
@@ -143,14 +145,15 @@ def surviving_links(part: dict[str, np.ndarray], percent: int, needed: list[int]
     return _stars(part["node"], *map(np.concatenate, zip(*links))) if links else (n[:0], n[:0])
 
 
-def exact_links(part: dict[str, np.ndarray], percent: int) -> Links:
+def exact_links(part: dict[str, np.ndarray], shingle: int, percent: int) -> Links:
     """Connect the nodes of a cluster whose full sets are similar enough.
 
     All intersections at once are the product of the matrix of nodes and shared
     shingles with itself, summed over slices of the shingles.
     """
-    size = part["n"].astype(np.float64)
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in part["shingles"]]
+    words = _WordHashes()
+    sets = [shingle_set(text, shingle, words) for text in part["text"]]
+    size = np.array([len(s) for s in sets], dtype=np.float64)
     owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = holders[column] > 1
@@ -216,7 +219,8 @@ def similar_text_groups(
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "minhash")
-    text_sketches(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), shingle).write.parquet(f"{work}/sketches")
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    text_sketches(texts, shingle).write.option("compression", "zstd").parquet(f"{work}/sketches")
     sketches = spark.read.parquet(f"{work}/sketches")
     sets = sketches.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("first_id"))
     sets.write.parquet(f"{work}/nodes")
@@ -230,10 +234,10 @@ def similar_text_groups(
     likely = _by_task(
         members.join(by_node.select("node", "n", "signature"), "node"), lambda part: surviving_links(part, percent, needed)
     )
-    # Once written, the clusters' size is known, so that while they are few the sets are not shuffled to meet them.
+    # Once written, the clusters' size is known, so that while they are few the texts are not shuffled to meet them.
     _tasks(connected_components(likely), "component").write.parquet(f"{work}/clusters")
     clusters = spark.read.parquet(f"{work}/clusters")
-    links = _by_task(clusters.join(by_node.select("node", "n", "shingles"), "node"), lambda part: exact_links(part, percent))
+    links = _by_task(clusters.join(by_node.select("node", "text"), "node"), lambda part: exact_links(part, shingle, percent))
     found = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = found.join(found.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))

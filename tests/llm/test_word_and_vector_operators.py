@@ -83,6 +83,15 @@ def test_minhash_of_no_documents_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (1, 1), (1, 1), (1, 1)]
 
 
+def test_minhash_keeps_less_on_disk_than_its_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(minhash, "new_work_dir", lambda _, name: f"{tmp_path}/{name}")
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
+    docs = [(i, " ".join(rng.choices(words, k=2000))) for i in range(50)]
+    assert minhash.similar_text_groups(spark.createDataFrame(docs, "doc_id long, text string")).where("kept").count() == 50
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in docs)
+
+
 def test_bayesian_bounds_keep_likely_pairs():
     """The chance that a pair right at the threshold falls below the bound stays near the chosen one."""
     bounds = minhash.least_matches(0.8, miss=1e-3)
