@@ -72,3 +72,14 @@ def test_leaves_are_limited_and_large_enough():
             at = np.where(x[np.arange(len(x)), model.feature[at]] <= model.threshold[at], model.left[at], model.right[at])
         sizes = np.unique(at, return_counts=True)[1]
         assert len(sizes) <= 7 and sizes.min() >= 20
+
+
+def test_forest_is_the_same_when_small_nodes_weigh_up_only_their_filled_bins(monkeypatch):
+    x, y = _noisy()
+    x[:, 1] = np.round(x[:, 1])
+    weight = np.where(y == 1, 0.7, 1.9)
+    found = fit_forest(x, y, weight, trees=20)
+    monkeypatch.setattr(trees, "WIDTHS", (trees.BINS,))
+    whole = fit_forest(x, y, weight, trees=20)
+    for name in ("roots", "feature", "threshold", "left", "right", "value"):
+        np.testing.assert_array_equal(getattr(found, name), getattr(whole, name))
