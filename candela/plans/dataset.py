@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.operators import dataset as ds
-from candela.plans.features import LABELED_SCHEMA, labeled_rows, load_candles, series_candles
+from candela.plans.features import LABELED_SCHEMA, labeled_rows, load_candles, series_candles, split_labeled
 from candela.schemas import CANDLE_KEY, MODEL_FEATURES, SERIES_KEY
 from candela.session import new_work_dir
 from candela.sources.sinks import read_series, write_series
@@ -16,7 +16,7 @@ from candela.sources.sinks import read_series, write_series
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labeled rows of every series with their chronological ``split``."""
-    return ds.chrono_split(labeled_rows(series_candles(spark, tables_dir)))
+    return split_labeled(series_candles(spark, tables_dir))
 
 
 def chrono_split(spark: SparkSession, tables_dir: str) -> DataFrame:
