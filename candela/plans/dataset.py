@@ -44,7 +44,9 @@ def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaler_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labeled row's 25 features standardised with its series' training statistics, long form."""
-    scaled = ds.standardise(split_rows(spark, tables_dir))
+    path = new_work_dir(spark, "split_rows")
+    split_rows(spark, tables_dir).select(*CANDLE_KEY, "split", *MODEL_FEATURES).write.parquet(path)
+    scaled = ds.standardise(spark.read.parquet(path))
     return ds.unpivot(scaled, CANDLE_KEY, MODEL_FEATURES, "feature", "value")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.functions.windows import OWN, STRETCH, in_stretches, stretch_days, window_keys
-from candela.operators.dataset import chrono_split, chrono_split_stored
+from candela.operators.dataset import chrono_split, chrono_split_stored, standardise
 from candela.plans.features import feature_rows, indicator_rows, latest_indicator_rows, series_candles, split_labeled
 from candela.schemas import CANDLE_COLUMNS, CANDLE_KEY, INDICATOR_COLUMNS, SERIES_KEY
 
@@ -57,6 +57,11 @@ def test_split_numbered_by_day_is_the_split_of_the_series(candles):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_standardised_rows_need_no_window_over_a_series(candles):
+    plan = standardise(chrono_split(candles).localCheckpoint(), ["close"])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_jobs_cut_series_that_are_too_long_for_a_task(spark, tables):
     folder = f"{tables}/sf0.01"
     whole, cut = series_candles(spark, folder), series_candles(spark, folder, task_rows=400)
