@@ -48,6 +48,39 @@ def test_boosting_sums_up_the_smaller_side_of_a_split_only(monkeypatch):
     assert summed <= len(model.roots) * 2 * x.size * (1 + 5 / 2)
 
 
+def test_boosting_sums_up_two_numbers_a_row_and_only_counts_rows(monkeypatch):
+    x, y = _noisy()
+    weighted = counted = 0
+    bincount = np.bincount
+
+    def watched(places, weights=None, minlength=0):
+        nonlocal weighted, counted
+        weighted += weights is not None
+        counted += weights is None
+        return bincount(places, weights, minlength)
+
+    monkeypatch.setattr(trees.np, "bincount", watched)
+    fit_boosted(x, y, Growth(max_leaves=7, min_rows=20, min_weight=1e-3), rate=0.1, rounds=3)
+    assert weighted == 2 * counted > 0
+
+
+def test_boosted_splits_with_a_ridge_gain_most():
+    x, y = _noisy(100, 3)
+    model = fit_boosted(x, (y > 1).astype(int), Growth(max_depth=1, min_weight=5.0, ridge=3.0), rate=0.3, rounds=1)
+    target = (y > 1) - 0.5
+    gains = {}
+    for f in range(3):
+        values = np.sort(x[:, f])
+        for cut in (values[9:-10] + values[10:-9]) / 2:
+            low = x[:, f] <= cut
+            gains[f, cut] = sum(target[side].sum() ** 2 / (side.sum() / 2 + 3) for side in (low, ~low))
+    root = model.roots[1]
+    assert (model.feature[root], model.threshold[root]) == max(gains, key=gains.get)
+    low = x[:, model.feature[root]] <= model.threshold[root]
+    found = model.value[[model.left[root], model.right[root]], 1]
+    np.testing.assert_allclose(found, [0.3 * target[side].sum() / (side.sum() / 2 + 3) for side in (low, ~low)])
+
+
 def test_first_boosted_split_is_the_best_of_all():
     x, y = _noisy(100, 3)
     growth = Growth(max_leaves=2, min_rows=20, min_weight=1e-3)
