@@ -41,3 +41,12 @@ def test_series_tasks_grow_in_number_with_the_rows(spark, tables):
     assert dealt.rdd.getNumPartitions() == 13
     assert dealt.exceptAll(feature_rows(merged)).count() == 0 and dealt.count() == feature_rows(merged).count()
     assert deal_series(merged, SERIES_KEY, rows=1_300) is merged
+
+
+def test_rows_for_a_few_indicator_tasks_are_dealt_over_all_cores(spark):
+    """One task more than cores would take a round of its own, with all other cores waiting."""
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(10)
+    assert deal_series(rows, ["id"], rows=150, task_rows=100).rdd.getNumPartitions() == cores
+    assert deal_series(rows, ["id"], rows=100 * cores, task_rows=100).rdd.getNumPartitions() == cores
+    assert deal_series(rows, ["id"], rows=100 * cores + 1, task_rows=100).rdd.getNumPartitions() == cores + 1
